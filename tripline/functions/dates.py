@@ -52,8 +52,8 @@ def minute_timestamp(text: Column | str) -> Column:
     hour 00-23 and minute 00-59; NULL otherwise."""
     t = _as_col(text)
     day = parse_day(t)
-    hour = F.substring(t, 12, 2).cast("int")
-    minute = F.substring(t, 15, 2).cast("int")
+    hour = F.substring(t, 12, 2).try_cast("int")
+    minute = F.substring(t, 15, 2).try_cast("int")
     valid = (
         t.rlike(_shape_regex(MINUTE_PATTERN))
         & day.isNotNull()
