@@ -167,27 +167,29 @@ def replace_partitions(
 ) -> None:
     """Replace in table ``name`` exactly the partitions present in ``df``; keep the others.
 
-    The first write creates the table. Later writes add new batch columns to the stored
-    schema (``merge_schema``), then overwrite the table location in dynamic partition mode,
-    which deletes and rewrites only the partition folders the batch holds (NULL and quoted
-    key values included); an empty batch writes nothing. The catalog then picks up new
-    partition folders and drops cached file listings.
+    The first write creates the table at ``path``. Later writes add new batch columns to
+    the stored schema (``merge_schema``) and then insert into the table in dynamic
+    partition-overwrite mode: only the partition folders the batch holds are deleted and
+    rewritten (NULL and quoted key values included), Spark registers just those partitions
+    in the catalog, and an empty batch changes nothing. The session's overwrite mode is set
+    to dynamic for this one write and restored afterwards.
     """
     if not spark.catalog.tableExists(name):
         write_table(df, name, path, "overwrite", partition_by)
         return
     if merge_schema:
         add_new_columns(spark, name, df)
-    aligned = _align_to_table(spark, name, df)
-    (
-        aligned.hint("rebalance", *partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-    spark.catalog.recoverPartitions(name)
-    spark.catalog.refreshTable(name)
+    aligned = _align_to_table(spark, name, df).hint("rebalance", *partition_by)
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "dynamic")
+    try:
+        aligned.write.insertInto(name, overwrite=True)
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
 
 
 def touched_partitions(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
