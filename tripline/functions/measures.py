@@ -77,6 +77,12 @@ def summary_aggregates(
     return aggs
 
 
+def merge_aggregates() -> list[Column]:
+    """Aggregates that merge rows of ``summary_aggregates`` output (partials) exactly."""
+    counts = ["qt_corr", "qt_corr_neg", "qt_corr_pess", "qt_corr_reuni", "qt_corr_nao_reuni", MEASURED, UNIT_SUM]
+    return [F.sum(c).alias(c) for c in counts] + [F.max(TEXT_MAX).alias(TEXT_MAX), F.min(TEXT_MIN).alias(TEXT_MIN)]
+
+
 def finish_summary(agg: DataFrame, keys: list[str], ordering: str = "numeric", count_type: str = "int") -> DataFrame:
     """Published summary columns from the aggregate: counts cast to ``count_type`` and
     distance statistics rounded half-up to decimal(17,2)."""

@@ -16,8 +16,10 @@ gives one delivery per step.
 Each step runs four stages and records them durably:
 
 1. bronze   - the step's raw rows fully replace the bronze table;
-2. silver   - the step's winning rows replace their (day, logbook) partitions;
-3. gold     - the touched days are re-aggregated from silver and replace their gold rows;
+2. silver   - the step's winning rows replace their (day, logbook) partitions, and their
+               partial measures replace those pairs' rows in a per-pair rollup of silver;
+3. gold     - the touched days are merged from the rollup (one row per vehicle-day, so the
+               cost does not grow with the trips of a day) and replace their gold rows;
 4. journal  - the step's deliveries are appended to the journal table as applied.
 
 A restart skips journaled deliveries and re-runs every other one. Re-running a step that
@@ -35,7 +37,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripline.functions import labels
+from tripline.functions import labels, measures
 from tripline.operators import clean
 from tripline.plans import layers
 from tripline.sources import tables
@@ -53,6 +55,7 @@ class RefreshLayers:
     silver: layers.Layer
     gold: layers.Layer
     journal: layers.Layer
+    rollup: layers.Layer
 
     @staticmethod
     def in_workspace(ws: tables.Workspace) -> RefreshLayers:
@@ -61,6 +64,7 @@ class RefreshLayers:
             silver=layers.Layer(ws.table("silver"), ws.location("silver"), PAIR),
             gold=layers.Layer(ws.table("gold"), ws.location("gold"), ("dt_refe",)),
             journal=layers.Layer(ws.table("journal"), ws.location("journal")),
+            rollup=layers.Layer(ws.table("silver_pair_rollup"), ws.location("silver_pair_rollup"), ("dt_refe",)),
         )
 
     def as_layers(self) -> layers.Layers:
@@ -182,23 +186,24 @@ def _apply_step(
     if stop:
         stop("bronze", step_key)
 
-    # 2. silver: winning rows of each touched (day, logbook) pair replace that pair.
+    # 2. silver: winning rows of each touched (day, logbook) pair replace that pair, and the
+    # pair's partial measures replace its row in the per-pair rollup.
     bronze = layers.read_bronze(spark, lay3)
     arrivals = step.select("delivery_id", "logbook", "delivered_at")
     cleaned = clean.to_silver(bronze).join(arrivals, "delivery_id", "inner")
     winners = latest_per_pair(cleaned).drop("delivered_at")
+    # The touched days are one value per calendar day, so they are collected and used as a
+    # literal filter that prunes the day partitions read below.
+    days = sorted(r["dt_refe"] for r in winners.select("dt_refe").distinct().collect())
     tables.replace_partitions(spark, winners, lay.silver.name, lay.silver.path, lay.silver.partition_by)
+    _replace_pair_rollup(spark, lay, winners, days)
     if stop:
         stop("silver", step_key)
 
-    # 3. gold: days touched by the step, re-aggregated from all of silver.
-    # The touched days are one value per calendar day, so they are collected and used as a
-    # literal filter that prunes silver to those day partitions.
-    touched = clean.to_silver(layers.read_bronze(spark, lay3)).join(arrivals.select("delivery_id"), "delivery_id", "left_semi")
-    days = sorted(r["dt_refe"] for r in touched.select("dt_refe").distinct().collect())
-    silver = layers.read_silver(spark, lay3).where(F.col("dt_refe").isin(days))
-    gold = layers.daily_summary(silver)
-    tables.replace_partitions(spark, gold, lay.gold.name, lay.gold.path, lay.gold.partition_by)
+    # 3. gold: the touched days, merged from the per-pair partial measures of silver.
+    rollup = spark.table(lay.rollup.name).where(F.col("dt_refe").isin(days))
+    gold = measures.finish_summary(rollup.groupBy("dt_refe").agg(*measures.merge_aggregates()), ["dt_refe"])
+    tables.replace_partitions(spark, gold.select(*layers.GOLD_COLUMNS), lay.gold.name, lay.gold.path, lay.gold.partition_by)
     if stop:
         stop("gold", step_key)
 
@@ -218,6 +223,30 @@ def _apply_step(
     log.info("refresh step %s applied", step_key)
 
 
+def pair_partials(silver: DataFrame) -> DataFrame:
+    """Partial daily measures of each (day, logbook) pair of silver rows."""
+    return measures.prepare_measures(silver).groupBy(*PAIR).agg(*measures.summary_aggregates())
+
+
+def _replace_pair_rollup(spark: SparkSession, lay: RefreshLayers, winners: DataFrame, days: list[str]) -> None:
+    """Replace the rollup rows of the pairs in ``winners``; rows of other pairs are kept.
+
+    The rollup has one row per (day, logbook) and is stored by day, so the touched days are
+    rewritten: their kept rows plus the new partials. The merged rows are checkpointed
+    before the write because the write replaces partitions they were read from.
+    """
+    partials = pair_partials(winners)
+    if spark.catalog.tableExists(lay.rollup.name):
+        kept = (
+            spark.table(lay.rollup.name)
+            .where(F.col("dt_refe").isin(days))
+            .join(partials.select(*PAIR), list(PAIR), "left_anti")
+        )
+        partials = kept.unionByName(partials)
+    tables.ensure_checkpoint_dir(spark)
+    tables.replace_partitions(spark, partials.checkpoint(), lay.rollup.name, lay.rollup.path, lay.rollup.partition_by)
+
+
 def rejected_files(spark: SparkSession, lay: RefreshLayers) -> DataFrame:
     """Deliveries the refresh rejected (their files lack a required column)."""
     return spark.table(lay.journal.name).where(F.col("status") == "rejected").select("delivery_id", "step")

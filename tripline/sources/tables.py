@@ -23,7 +23,8 @@ nothing here uses a machine-local temporary folder.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -32,6 +33,28 @@ from pyspark.sql.types import StructType
 
 SAVE_MODES = ("overwrite", "append", "ignore", "error", "errorifexists")
 
+# Settings for a partitioned write. The rebalance hint still lets adaptive execution split a
+# hot partition value over several tasks, but partition coalescing is switched off so that a
+# batch touching many partition values is written by all shuffle partitions in parallel
+# rather than by the one or two tasks its byte size alone would get.
+PARTITIONED_WRITE_CONF = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+
+@contextmanager
+def session_conf(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None]:
+    """Set session settings for the duration of one write and restore them afterwards."""
+    previous = {k: spark.conf.get(k, None) for k in overrides}
+    for k, v in overrides.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
@@ -114,21 +137,27 @@ def write_table(
     """
     if mode not in SAVE_MODES:
         raise ValueError(f"unknown save mode {mode!r}")
-    writer = df
-    if partition_by:
-        writer = df.hint("rebalance", *partition_by)
-    w = writer.write.format(fmt).mode(mode).option("path", path)
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.saveAsTable(name)
+    if not partition_by:
+        df.write.format(fmt).mode(mode).option("path", path).saveAsTable(name)
+        return
+    with session_conf(df.sparkSession, PARTITIONED_WRITE_CONF):
+        (
+            df.hint("rebalance", *partition_by)
+            .write.format(fmt)
+            .mode(mode)
+            .option("path", path)
+            .partitionBy(*partition_by)
+            .saveAsTable(name)
+        )
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> None:
     """Write plain Parquet files (no catalog entry) with a save mode."""
-    w = df.write.mode(mode)
-    if partition_by:
-        w = df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by)
-    w.parquet(path)
+    if not partition_by:
+        df.write.mode(mode).parquet(path)
+        return
+    with session_conf(df.sparkSession, PARTITIONED_WRITE_CONF):
+        df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by).parquet(path)
 
 
 def add_new_columns(spark: SparkSession, name: str, df: DataFrame) -> list[str]:
@@ -172,7 +201,7 @@ def replace_partitions(
     partition-overwrite mode: only the partition folders the batch holds are deleted and
     rewritten (NULL and quoted key values included), Spark registers just those partitions
     in the catalog, and an empty batch changes nothing. The session's overwrite mode is set
-    to dynamic for this one write and restored afterwards.
+    to dynamic for this one write and restored afterwards (see ``session_conf``).
     """
     if not spark.catalog.tableExists(name):
         write_table(df, name, path, "overwrite", partition_by)
@@ -180,16 +209,9 @@ def replace_partitions(
     if merge_schema:
         add_new_columns(spark, name, df)
     aligned = _align_to_table(spark, name, df).hint("rebalance", *partition_by)
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, "dynamic")
-    try:
+    conf = {**PARTITIONED_WRITE_CONF, "spark.sql.sources.partitionOverwriteMode": "dynamic"}
+    with session_conf(spark, conf):
         aligned.write.insertInto(name, overwrite=True)
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
 
 
 def touched_partitions(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
