@@ -16,7 +16,7 @@ from tripline.functions import labels
 from tripline.operators import clean
 from tripline.plans import inputs, layers
 from tripline.plans.cleaning import TRANSFORMED_TRIPS_SQL
-from tripline.plans.daily import SILVER_TRIPS_SQL
+from tripline.plans.daily import SILVER_TRIPS_SQL, measures_sql
 from tripline.sources import files, tables
 
 CUTOFF = "2019-07-01 00:00:00"
@@ -126,3 +126,64 @@ def scan_table_by_path(spark: SparkSession, data_dir: str) -> DataFrame:
     path = ws.location("silver_unregistered")
     tables.write_parquet(inputs.silver_trips(spark, data_dir), path, "overwrite", ["dt_refe"])
     return tables.read_table(spark, ws.table("silver_unregistered"), path, layers.SILVER_SCHEMA).select(*_COLS, "dt_refe")
+
+
+SCAN_TABLE_BY_NAME_SQL = SILVER_TRIPS_SQL
+SINK_TABLE_OVERWRITE_SQL = "SELECT * FROM trip_log"
+SINK_PARTITIONED_SQL = SILVER_TRIPS_SQL
+DROP_INCOMPLETE_ROWS_SQL = SILVER_TRIPS_SQL
+PIPELINE_REFRESH_SQL = f"""
+SELECT dt_refe, {measures_sql()}
+FROM (SELECT *,
+        CASE WHEN regexp_full_match(trim(distancia), '-?[0-9]+(\\.[0-9]+)?')
+             THEN CAST(trim(distancia) AS DECIMAL(28,10)) END AS dist,
+        CASE WHEN regexp_full_match(trim(distancia), '-?[0-9]+(\\.[0-9]+)?')
+             THEN CAST(CAST(trim(distancia) AS DECIMAL(28,10)) * 10000000000 AS HUGEINT) END AS units
+      FROM ({SINK_REPLACE_PARTITIONS_SQL}) f) m
+GROUP BY dt_refe
+"""
+
+
+def scan_table_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver stored and registered by name, read back through the catalog."""
+    ws = tables.new_workspace(spark)
+    name = ws.table("silver")
+    tables.write_table(inputs.silver_trips(spark, data_dir), name, ws.location("silver"), "overwrite", ["dt_refe"])
+    return tables.read_table(spark, name, "/nonexistent/location/is/not/used").select(*_COLS, "dt_refe")
+
+
+def sink_table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A registered table created from the early batch, then fully replaced by all of trip_log."""
+    ws = tables.new_workspace(spark)
+    name, path = ws.table("trips"), ws.location("trips")
+    early, _ = inputs.arrival_split(spark, data_dir, CUTOFF)
+    tables.write_table(early.select(*_COLS), name, path, "overwrite")
+    tables.write_table(inputs.trip_log(spark, data_dir).select(*_COLS), name, path, "overwrite")
+    return spark.table(name).select(*_COLS)
+
+
+def sink_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver laid out by day at a location and registered; rows read back by name."""
+    ws = tables.new_workspace(spark)
+    name = ws.table("silver")
+    tables.write_table(inputs.silver_trips(spark, data_dir), name, ws.location("silver"), "overwrite", ["dt_refe"])
+    partitions = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+    if partitions != ["dt_refe"]:
+        raise RuntimeError(f"expected the table to be partitioned by dt_refe, found {partitions}")
+    return spark.table(name).select(*_COLS, "dt_refe")
+
+
+def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transformed trip rows without those lacking a day, a category or a distance."""
+    return clean.drop_incomplete_rows(inputs.transformed_trips(spark, data_dir))
+
+
+def pipeline_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three jobs run for the early batch, then for the late batch, then the late batch
+    again: the late batch replaces its days, earlier days survive, and the re-run changes
+    nothing. Returns the final gold table."""
+    lay = layers.Layers.in_workspace(tables.new_workspace(spark))
+    early, late = inputs.arrival_split(spark, data_dir, CUTOFF)
+    for batch in (early, late, late):
+        layers.run_pipeline(spark, batch.select(*_COLS), lay)
+    return layers.read_gold(spark, lay)

@@ -36,8 +36,12 @@ SAVE_MODES = ("overwrite", "append", "ignore", "error", "errorifexists")
 # Settings for a partitioned write. The rebalance hint still lets adaptive execution split a
 # hot partition value over several tasks, but partition coalescing is switched off so that a
 # batch touching many partition values is written by all shuffle partitions in parallel
-# rather than by the one or two tasks its byte size alone would get.
-PARTITIONED_WRITE_CONF = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+# rather than by the one or two tasks its byte size alone would get. Registering new
+# partitions skips the per-partition file statistics (one listing per partition).
+PARTITIONED_WRITE_CONF = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.gatherFastStats": "false",
+}
 
 
 @contextmanager
