@@ -256,9 +256,10 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_backfill_range(spark: SparkSession, data_dir: str, first: str = "2019-11-25", last: str = "2019-12-01") -> DataFrame:
-    """Recompute gold for ``first``..``last`` only: silver is read for those day partitions
-    only and only those gold days are replaced. Returns the gold rows of the range."""
-    lay = stored_layers(spark, data_dir, with_gold=False)
+    """Recompute gold for ``first``..``last`` only, over a gold table that already holds
+    every day: silver is read for those day partitions only, only those gold days are
+    replaced and the others stay as they are. Returns the gold rows of the range."""
+    lay = stored_layers(spark, data_dir, with_gold=True)
     layers.gold_from_silver(spark, lay, days=(first, last))
     return layers.read_gold(spark, lay).where(F.col("dt_refe").between(first, last))
 

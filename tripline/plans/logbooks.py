@@ -165,3 +165,35 @@ def logbook_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         gap.cast("int").alias("days"),
     )
 
+
+
+VEHICLE_UTILIZATION_MONTHLY_SQL = f"""
+WITH covered AS (
+  SELECT DISTINCT logbook, CAST(unnest(generate_series(period_start, period_end, INTERVAL 1 DAY)) AS DATE) AS day
+  FROM trip_delivery),
+active AS (SELECT DISTINCT logbook, CAST(dt_refe AS DATE) AS day FROM ({FINAL_SILVER_SQL}) f)
+SELECT c.logbook, strftime(c.day, '%Y-%m') AS month, count(*) AS covered_days,
+       count(a.day) AS active_days, count(a.day) / count(*) AS utilization
+FROM covered c LEFT JOIN active a ON a.logbook = c.logbook AND a.day = c.day
+GROUP BY ALL
+"""
+
+
+def vehicle_utilization_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vehicle and month: days its delivered logbooks cover, days it drove on among them,
+    and the share, to size the fleet.
+
+    Covered days come from each delivery's declared period (at most one period of days per
+    delivery); driven days are the refreshed silver's (vehicle, day) pairs.
+    """
+    manifest = inputs.trip_delivery(spark, data_dir)
+    covered = manifest.select(
+        "logbook", F.explode(F.sequence("period_start", "period_end")).alias("day")
+    ).distinct()
+    active = _final_silver(spark, data_dir).select("logbook", F.to_date("dt_refe").alias("day")).distinct()
+    joined = covered.join(active.withColumn("_drove", F.lit(True)), ["logbook", "day"], "left")
+    per_month = joined.groupBy("logbook", F.date_format("day", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("covered_days"),
+        F.count_if(F.col("_drove")).alias("active_days"),
+    )
+    return per_month.withColumn("utilization", F.col("active_days") / F.col("covered_days"))
