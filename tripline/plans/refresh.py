@@ -191,7 +191,10 @@ def _apply_step(
     bronze = layers.read_bronze(spark, lay3)
     arrivals = step.select("delivery_id", "logbook", "delivered_at")
     cleaned = clean.to_silver(bronze).join(arrivals, "delivery_id", "inner")
-    winners = latest_per_pair(cleaned).drop("delivered_at")
+    # The step's winning rows feed the touched days, the silver write and the rollup; they
+    # are checkpointed once to the shared folder instead of being recomputed three times.
+    tables.ensure_checkpoint_dir(spark)
+    winners = latest_per_pair(cleaned).drop("delivered_at").checkpoint()
     # The touched days are one value per calendar day, so they are collected and used as a
     # literal filter that prunes the day partitions read below.
     days = sorted(r["dt_refe"] for r in winners.select("dt_refe").distinct().collect())
