@@ -139,17 +139,28 @@ def read_gold(spark: SparkSession, layers: Layers) -> DataFrame:
     return tables.read_table(spark, layers.gold.name, layers.gold.path, GOLD_DDL).select(*GOLD_COLUMNS)
 
 
-def silver_clean(spark: SparkSession, layers: Layers) -> tables.WriteAudit:
+@dataclass(frozen=True)
+class SilverCounts:
+    """Rows read from bronze and rows written to silver by one silver run."""
+
+    table: str
+    read_rows: int
+    written_rows: int
+
+
+def silver_clean(spark: SparkSession, layers: Layers) -> SilverCounts:
     """Silver from bronze: day key, lower-case labels, incomplete rows dropped; the days in
-    the batch replace their stored partitions and every other day is kept."""
+    the batch replace their stored partitions and every other day is kept.
+
+    The input and output row counts are observed during the write itself and logged, so no
+    extra pass over either table is needed.
+    """
     bronze, obs_in = tables.observed(read_bronze(spark, layers), "silver-in")
     silver, obs_out = tables.observed(clean.to_silver(bronze), "silver-out")
     tables.replace_partitions(spark, silver, layers.silver.name, layers.silver.path, layers.silver.partition_by)
-    audit = tables.audit_write(spark, layers.silver.name, obs_out)
-    read_rows = obs_in.get.get("rows", 0) if obs_in.get else 0
-    log.info("silver %s: %d rows read, %d rows written, %d rows stored",
-             audit.table, read_rows, audit.batch_rows, audit.table_rows)
-    return audit
+    counts = SilverCounts(layers.silver.name, tables.observed_rows(obs_in), tables.observed_rows(obs_out))
+    log.info("silver %s: %d rows read, %d rows written", counts.table, counts.read_rows, counts.written_rows)
+    return counts
 
 
 # ---------------------------------------------------------------------------------------
@@ -182,6 +193,6 @@ def gold_from_silver(
     return audit
 
 
-def run_pipeline(spark: SparkSession, raw: DataFrame, layers: Layers) -> list[tables.WriteAudit]:
+def run_pipeline(spark: SparkSession, raw: DataFrame, layers: Layers) -> list:
     """Bronze, silver and gold in order for one batch of raw rows; stops at the first error."""
     return [ingest_rows(spark, raw, layers), silver_clean(spark, layers), gold_from_silver(spark, layers)]

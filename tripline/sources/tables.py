@@ -243,7 +243,12 @@ def observed(df: DataFrame, label: str = "batch") -> tuple[DataFrame, Observatio
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
+def observed_rows(obs: Observation) -> int:
+    """Rows counted by an observation once the action that carried it has run."""
+    metrics = obs.get
+    return int(metrics.get("rows", 0)) if metrics else 0
+
+
 def audit_write(spark: SparkSession, name: str, obs: Observation) -> WriteAudit:
     """Audit after a write: the observed batch size and a count of the whole table."""
-    batch = obs.get.get("rows", 0) if obs.get else 0
-    return WriteAudit(name, int(batch), count_table(spark, name))
+    return WriteAudit(name, observed_rows(obs), count_table(spark, name))
