@@ -17,6 +17,7 @@ def _day(n: int) -> str:
 
 
 def _input(spark, trips):
+    # Made-up deliveries and trips for the test.
     # batch one (delivery 1): days 1-20, distance 1; batch two (delivery 2, later): days 15-30, distance 2
     # delivery 3 (other vehicle, between them) has day 16; delivery 4 has nothing clean
     rows = [(1, _day(d), None, "Negocio", "A", "B", "1", None) for d in range(1, 21)]

@@ -54,8 +54,8 @@ def summary_aggregates(
     """Aggregate columns over prepared silver rows; see ``finish_summary``.
 
     ``ordering='numeric'`` takes min and max of the parsed distance. ``ordering='text'``
-    takes them from the distance texts compared by code point, the literal behaviour of the
-    original daily job, and converts the chosen text afterwards.
+    takes them from the distance texts compared by code point (so '5' is above '48', as a
+    min or max over a text column gives), and converts the chosen text afterwards.
     """
     if ordering not in ("numeric", "text"):
         raise ValueError(f"ordering must be 'numeric' or 'text', not {ordering!r}")
