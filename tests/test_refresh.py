@@ -88,3 +88,19 @@ def test_restart_after_any_stage(spark, trips, stage):
     assert _gold_rows(gold) == _gold_rows(layers.daily_summary(refresh.final_silver(inp)))
     journal = spark.table(lay.journal.name)
     assert journal.count() == journal.select("delivery_id").distinct().count() == 4
+
+
+def test_full_refresh_equals_one_pass_result(spark, data_root):
+    """Step-wise refresh over parsed rows and raw files equals the set-based final silver."""
+    import os
+
+    from tripline.plans import inputs, logbooks
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    stepwise = logbooks.full_refresh(spark, data_dir)
+    inp = refresh.RefreshInput(
+        manifest=inputs.trip_delivery(spark, data_dir),
+        rows=inputs.trip_log(spark, data_dir),
+        lines=inputs.delivery_lines(spark, data_dir),
+    )
+    assert _gold_rows(stepwise) == _gold_rows(layers.daily_summary(refresh.final_silver(inp)))
