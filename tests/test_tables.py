@@ -118,3 +118,17 @@ def test_upper_case_headers_and_extra_column_reach_silver(spark, trips):
     silver = layers.read_silver(spark, lay)
     assert "observacao" in silver.columns and silver.first().observacao == "obs"
     assert layers.read_gold(spark, lay).first().qt_corr == 1
+
+
+def test_day_range_read_prunes_partitions_and_columns(spark, trips):
+    from pyspark.sql import functions as F
+
+    lay = layers.Layers.in_workspace(tables.new_workspace(spark, "t"))
+    rows = [(1, f"01-{d:02d}-2019 10:00", None, "Negocio", "A", "B", "5", None) for d in range(1, 11)]
+    layers.run_pipeline(spark, trips(rows), lay)
+    silver = layers.read_silver(spark, lay).where(F.col("dt_refe").between("2019-01-03", "2019-01-04"))
+    gold = layers.daily_summary(silver)
+    plan = gold._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(dt_refe" in plan
+    assert "ReadSchema: struct<categoria:string,distancia:string,proposito:string>" in plan
+    assert sorted(r.dt_refe for r in gold.collect()) == ["2019-01-03", "2019-01-04"]
