@@ -53,7 +53,7 @@ NULL_PROFILE_SQL = " UNION ALL ".join(
     for c in labels.TEXT_COLUMNS
 )
 DUPLICATE_TRIP_REPORT_SQL = f"""
-SELECT delivery_id, sum(n) AS rows, count(*) AS distinct_rows, sum(n) - count(*) AS copies
+SELECT delivery_id, CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_rows, CAST(sum(n) - count(*) AS BIGINT) AS copies
 FROM (SELECT {', '.join(_TRIP_COLS)}, count(*) AS n FROM trip_log GROUP BY ALL) g
 GROUP BY delivery_id HAVING sum(n) > count(*)
 """
@@ -125,9 +125,9 @@ sides AS (
 counted AS (
   SELECT pair, sum(cur) AS c, sum(prev) AS q FROM sides GROUP BY pair, {', '.join(labels.TEXT_COLUMNS)})
 SELECT p.delivery_id, p.previous_id,
-       coalesce(sum(least(c, q)), 0) AS kept,
-       coalesce(sum(greatest(q - c, 0)), 0) AS removed,
-       coalesce(sum(greatest(c - q, 0)), 0) AS added
+       CAST(coalesce(sum(least(c, q)), 0) AS BIGINT) AS kept,
+       CAST(coalesce(sum(greatest(q - c, 0)), 0) AS BIGINT) AS removed,
+       CAST(coalesce(sum(greatest(c - q, 0)), 0) AS BIGINT) AS added
 FROM pairs p LEFT JOIN counted ON counted.pair = p.delivery_id
 GROUP BY p.delivery_id, p.previous_id
 """
