@@ -214,7 +214,9 @@ def replace_partitions(
         add_new_columns(spark, name, df)
     aligned = _align_to_table(spark, name, df).hint("rebalance", *partition_by)
     conf = {**PARTITIONED_WRITE_CONF, "spark.sql.sources.partitionOverwriteMode": "dynamic"}
-    with session_conf(spark, conf):
+    # The settings go on the session that runs the write: a streaming micro-batch runs in
+    # its own copy of the session.
+    with session_conf(df.sparkSession, conf):
         aligned.write.insertInto(name, overwrite=True)
 
 

@@ -43,7 +43,7 @@ def start_daily_summary(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         days = measures.finish_summary(batch, ["dt_refe"]).select(*layers.GOLD_COLUMNS)
-        tables.replace_partitions(spark, days, gold.name, gold.path, gold.partition_by)
+        tables.replace_partitions(batch.sparkSession, days, gold.name, gold.path, gold.partition_by)
 
     writer = (
         state.writeStream.outputMode("update")
