@@ -17,11 +17,13 @@ each partition value is written by few tasks (few files), and adaptive execution
 hot partition value over several tasks instead of sending it all to one.
 
 Scratch and layer folders live under the shared folder named by ``spark.checkpoint.dir``;
-nothing here uses a machine-local temporary folder.
+only a session in one local process may go without it.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -63,14 +65,16 @@ def session_conf(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Raises when it is not set: layer tables and lineage cuts must live on storage that every
-    executor and the driver can reach.
+    Layer tables and lineage cuts must live on storage that every executor and the driver can
+    reach. A session in one local process that names no folder gets a temporary one; on a
+    cluster a missing setting raises.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        root = tempfile.mkdtemp(prefix="tripline-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
