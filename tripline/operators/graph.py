@@ -1,17 +1,15 @@
 """Graph algorithms over the place graph, as iterative DataFrame jobs.
 
-* ``connected_components``: min-label propagation. Every vertex starts with its own name
-  as label; each round, every vertex takes the smallest label among itself and its
-  neighbours. The labels stop changing after at most (diameter + 1) rounds, and then each
-  vertex holds the smallest name of its component.
+* ``connected_components``: every vertex is linked to the smallest vertex near it, first
+  from its larger neighbours, then from its smaller ones, until all edges lead straight to
+  the smallest vertex of their component. The number of rounds grows with the logarithm of
+  the graph's size, also for long chains.
 * ``stationary_rank``: power iteration of a random walk with teleport (PageRank), with the
   rank of vertices without out-edges spread evenly over all vertices.
 
-Each round is a join of the edge list with the current vertex values followed by an
-aggregation by vertex. The vertex values are checkpointed (reliably, to the session's
-shared checkpoint folder) every round, so the lineage stays one round long and a lost
-executor recomputes at most one round. Only one or two numbers per round (changed labels,
-rank delta) return to the driver to decide whether to stop.
+Each round is a join of the edge list with a value for each vertex and an aggregation by
+vertex. Results are checkpointed to the session's shared checkpoint folder, so the lineage
+stays short. Only one or two numbers per round return to the driver to decide whether to stop.
 """
 
 from __future__ import annotations
@@ -28,41 +26,39 @@ def undirected_edges(pairs: DataFrame, src: str, dst: str) -> DataFrame:
     return e.union(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).where(F.col("a") != F.col("b")).distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Per vertex ``v``: ``component``, the smallest vertex name reachable from it.
 
-    ``vertices`` has one column ``v``; ``edges`` has ``(a, b)`` in both directions.
+    ``vertices`` has one column ``v``; ``edges`` has ``(a, b)``, in one direction or both.
     """
-    spark = vertices.sparkSession
-    tables.ensure_checkpoint_dir(spark)
-    labels = vertices.select(F.col("v"), F.col("v").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = edges.join(labels.withColumnRenamed("v", "a"), "a", "inner").select(
-            F.col("b").alias("v"), F.col("label")
-        )
-        merged = labels.union(offered).groupBy("v").agg(F.min("label").alias("label")).checkpoint()
-        changed = merged.join(labels.withColumnRenamed("label", "old"), "v", "inner").where(
-            F.col("label") != F.col("old")
-        ).count()
-        labels = merged
-        if changed == 0:
+    tables.ensure_checkpoint_dir(vertices.sparkSession)
+    links, before = edges.where(F.col("a") != F.col("b")).select("a", "b").distinct().checkpoint(), None
+    while True:
+        both = links.union(links.select("b", "a"))
+        near = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
+        links = both.where("b > a").join(near, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        near = links.groupBy("a").agg(F.min("b").alias("m"))
+        rest = links.join(near, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        links = rest.union(near).distinct().checkpoint()
+        now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if now == before:
             break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    return labels.select("v", F.col("label").alias("component"))
+        before = now
+    return vertices.join(links.select(F.col("a").alias("v"), "b"), "v", "left").select("v", F.coalesce("b", "v").alias("component"))
 
 
 def stationary_rank(
     weighted_edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-10,
-    max_rounds: int = 500,
+    checkpoint_every: int = 8,
 ) -> DataFrame:
     """Stationary weight ``rank`` of each vertex ``v`` of a weighted directed graph.
 
     ``weighted_edges`` has ``(src, dst, w)``; vertices are all ``src`` and ``dst`` values.
     rank(v) = (1 - d)/N + d * (sum over u of rank(u) w(u,v)/W(u) + (sum of rank over
-    vertices with W = 0)/N), iterated until the L1 change is below ``tolerance``.
+    vertices with W = 0)/N), iterated until the L1 change is below ``tolerance``. Each round
+    shrinks the change by ``damping`` at least, so this ends for any graph.
     """
     spark = weighted_edges.sparkSession
     tables.ensure_checkpoint_dir(spark)
@@ -82,8 +78,10 @@ def stationary_rank(
     )
     n = vertices.count()
     ranks = vertices.select("v", "dangling", F.lit(1.0 / n).alias("rank")).checkpoint()
-    for _ in range(max_rounds):
-        dangling_mass = ranks.where(F.col("dangling")).agg(F.sum("rank")).first()[0] or 0.0
+    dangling_mass = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("rank")))).first()[0] or 0.0
+    delta, rounds = 1.0, 0
+    while delta >= tolerance:
+        rounds += 1
         flow = edges.join(ranks.select(F.col("v").alias("src"), "rank"), "src", "inner").groupBy(
             F.col("dst").alias("v")
         ).agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
@@ -99,10 +97,10 @@ def stationary_rank(
                 ).alias("rank"),
                 "old",
             )
-            .checkpoint()
         )
-        delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
+        new = new.checkpoint() if rounds % checkpoint_every == 0 else new.persist()
+        delta, dangling_mass = new.agg(
+            F.sum(F.abs(F.col("rank") - F.col("old"))), F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0))
+        ).first()
         ranks = new.drop("old")
-        if delta < tolerance:
-            break
     return ranks.select("v", "rank")
