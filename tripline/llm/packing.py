@@ -28,13 +28,15 @@ SLICE = 1 << 22
 QUADRATIC = 4096
 #: Sequences of low cost that are tried before a piece is cut.
 TRIES = 16
+#: Marks that often follow a word and never form a token with its letters.
+MARKS = ".,;:!?*$%&#|"
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
 class WordIds:
     """Token ids of texts, each distinct word encoded once.
 
-    The tokenizer must treat text between blanks or line feeds alike wherever it stands. When
+    The tokenizer must ignore case and treat text between blanks or line feeds alike wherever it stands. When
     ``limit`` words are known, all are forgotten; that changes the time, not the ids.
     """
 
@@ -48,11 +50,25 @@ class WordIds:
         self.known: dict[str, int] = {}
         self.flat, self.starts = array("I"), array("q", [0])
 
+    def add(self, word: str, ids) -> None:
+        self.known[word] = len(self.starts) - 1
+        self.flat.extend(ids)
+        self.starts.append(len(self.flat))
+
     def learn(self, words: list[str]) -> None:
-        for word, found in zip(words, self.model.encode_batch_fast(words, add_special_tokens=False), strict=True):
-            self.known[word] = len(self.starts) - 1
-            self.flat.extend(found.ids)
-            self.starts.append(len(self.flat))
+        """Encode new words. Letters and the marks after them are encoded apart, as the tokenizer splits them."""
+        parts = {}
+        for word in words:
+            core = word.rstrip(MARKS)
+            if core.isalpha():
+                parts[word] = core.lower() if core.isascii() else core, word[len(core) :]
+        new = {p for own in parts.values() for p in own if p} | {w for w in words if w not in parts}
+        new = [w for w in new if w not in self.known]
+        for word, found in zip(new, self.model.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            self.add(word, found.ids)
+        for word, own in parts.items():
+            if word not in self.known:
+                self.add(word, [i for p in own if p for i in self.flat[self.starts[at := self.known[p]] : self.starts[at + 1]]])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and where each text's ids begin (one more at the end)."""
