@@ -200,7 +200,8 @@ def score_texts(spark: SparkSession, docs: DataFrame, held_out) -> DataFrame:
         else:
             known = counts > 0
             tree = subtree(keys[known], counts[known], 2) if known.any() else {(d, b): (np.zeros(0, np.uint64),) * 4 for d in range(2, DEPTH + 1) for b in range(8)}
-            values = log_probability(tree | upper, keys)
+            # single precision halves what travels back; sums stay right to six digits
+            values = log_probability(tree | upper, keys).astype(np.float32)
         return B.answer_rows(group, lambda own: values[np.searchsorted(keys, own)])
 
     def scored(_, table, answers):
