@@ -68,7 +68,8 @@ class WordIds:
             self.add(word, found.ids)
         for word, own in parts.items():
             if word not in self.known:
-                self.add(word, [i for p in own if p for i in self.flat[self.starts[at := self.known[p]] : self.starts[at + 1]]])
+                at = [self.known[p] for p in own if p]
+                self.add(word, [i for a in at for i in self.flat[self.starts[a] : self.starts[a + 1]]])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and where each text's ids begin (one more at the end)."""
