@@ -6,50 +6,40 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tripline.functions import measures
+from tripline.functions import dates, distance, measures
 from tripline.operators import clean, quality
 from tripline.plans import layers
 
 
-def test_day_key_is_month_first_string(spark):
-    df = spark.createDataFrame([("01-01-2016 21:11", "x"), ("02-01-2016 14:30", "y")], "data_inicio string, other_col string")
-    out = df.transform(clean.derive_day_key())
-    assert dict(out.dtypes)["dt_refe"] == "string"
-    assert [r.dt_refe for r in out.orderBy("other_col").collect()] == ["2016-01-01", "2016-02-01"]
-
-
-def test_day_key_ignores_time_and_rejects_bad_dates(spark):
-    cases = {
-        "01-02-2016 1:25": "2016-01-02",
-        "01-02-2016 01": "2016-01-02",
-        "01-02-2016": "2016-01-02",
-        "02-30-2016 00:00": None,
-        "13-01-2019 10:00": None,
-        "1-2-2016 01:25": None,
-        " 01-02-2016": None,
-        "2016-01-02 10:00": None,
-        "junk": None,
-        None: None,
-    }
-    df = spark.createDataFrame([(k,) for k in cases], "data_inicio string")
-    got = {r.data_inicio: r.dt_refe for r in df.transform(clean.derive_day_key()).collect()}
-    assert got == cases
+def _days(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "data_inicio string")
+    return {r.data_inicio: r.dt_refe for r in df.transform(clean.derive_day_key()).collect()}
+
+
+def test_day_key_reads_the_month_first(spark):
+    assert _days(spark, ["11-04-2022 06:05", "04-11-2022 23:59"]) == {"11-04-2022 06:05": "2022-11-04", "04-11-2022 23:59": "2022-04-11"}
+
+
+def test_day_key_needs_a_padded_real_date_and_no_time(spark):
+    good = ["07-09-2023 8:05", "07-09-2023 99:99", "07-09-2023", "07-09-2023T"]
+    bad = ["7-9-2023 08:05", "09-31-2023 08:05", "00-10-2023", " 07-09-2023", "2023-07-09", "07/09/2023", "", None]
+    assert _days(spark, good + bad) == dict.fromkeys(good, "2023-07-09") | dict.fromkeys(bad)
+
+
+def test_day_key_is_added_as_last_column(spark):
+    df = spark.createDataFrame([("x", "12-24-2020")], "observacao string, data_inicio string")
+    assert df.transform(clean.derive_day_key()).dtypes[-1] == ("dt_refe", "string")
 
 
-def test_day_key_keeps_other_columns(spark):
-    df = spark.createDataFrame([("01-01-2016 21:11", "Negocio", "5")], "data_inicio string, categoria string, distancia string")
-    out = df.transform(clean.derive_day_key())
-    assert out.columns == ["data_inicio", "categoria", "distancia", "dt_refe"]
+def test_lower_case_leaves_blanks_and_accents(spark):
+    texts = ["PARTICULAR", "\tCasa ", "S\u00c3O JO\u00c3O", "SA\u0303O", ""]
+    df = spark.createDataFrame([(t,) for t in texts], "proposito string")
+    assert [r[0] for r in df.transform(clean.lowercase_values("proposito")).collect()] == [t.lower() for t in texts]
 
 
-def test_lowercase_values_no_trim_no_folding(spark):
-    decomposed = "Reunia\u0303o"  # a + combining tilde
-    df = spark.createDataFrame(
-        [("NEGOCIO", "a"), ("Pessoal", "B"), ("MiXeD cAsE", "C"), (" Negócio ", "d"), (decomposed, "e"), (None, "f")],
-        "categoria string, other_col string",
-    )
-    out = {r.other_col: r.categoria for r in df.transform(clean.lowercase_values("categoria")).collect()}
-    assert out == {"a": "negocio", "B": "pessoal", "C": "mixed case", "d": " negócio ", "e": "reunia\u0303o", "f": None}
+def test_trailing_line_break_is_no_number_and_no_time(spark):
+    row = spark.createDataFrame([("5\n", "03-05-2022 10:00\n")], "d string, t string").select(distance.is_number_text(F.concat(F.lit("1"), "d")), dates.minute_timestamp("t")).first()
+    assert tuple(row) == (False, None)
 
 
 def test_required_columns(spark):
@@ -71,28 +61,39 @@ def _gold(trips_df, ordering="numeric"):
     return {r.dt_refe: r for r in layers.daily_summary(clean.to_silver(trips_df), ordering).collect()}
 
 
-# Made-up trips for the test, one business day with a missing purpose and a meeting.
+# Made-up trips: three on one day, with a meeting and a missing purpose, and one after midnight.
 SAMPLE = [
-    (1, "01-01-2016 21:11", "01-01-2016 21:51", "Negocio", "A", "B", "51", "Alimentação"),
-    (1, "01-02-2016 01:25", "01-02-2016 01:37", "Negocio", "A", "B", "5", None),
-    (1, "01-02-2016 20:25", "01-02-2016 20:38", "Pessoal", "A", "B", "48", "Entregas"),
-    (1, "01-05-2016 17:31", "01-05-2016 17:45", "Negocio", "A", "B", "47", "Reunião"),
+    (7, "06-14-2022 07:10", "06-14-2022 07:40", "Negocio", "Porto", "Cais", "12.5", "Entregas"),
+    (7, "06-14-2022 12:00", "06-14-2022 12:20", "NEGOCIO", "Cais", "Sede", "9", "REUNI\u00c3O"),
+    (7, "06-14-2022 19:45", None, "Pessoal", "Sede", "Casa", "30.25", None),
+    (8, "06-15-2022 00:05", "06-15-2022 01:50", "pessoal", "Casa", "Praia", "100", ""),
 ]
 
 
-def test_sample_gold_by_hand(trips):
-    gold = _gold(trips(SAMPLE))
+def test_daily_measures_by_hand(trips):
+    gold = {day: tuple(row)[1:] for day, row in _gold(trips(SAMPLE)).items()}
     d = Decimal
-    assert tuple(gold["2016-01-01"])[1:] == (1, 1, 0, d("51.00"), d("51.00"), d("51.00"), 0, 1)
-    assert tuple(gold["2016-01-02"])[1:] == (2, 1, 1, d("48.00"), d("5.00"), d("26.50"), 0, 1)
-    assert tuple(gold["2016-01-05"])[1:] == (1, 1, 0, d("47.00"), d("47.00"), d("47.00"), 1, 0)
+    assert gold == {
+        "2022-06-14": (3, 2, 1, d("30.25"), d("9.00"), d("17.25"), 1, 1),
+        "2022-06-15": (1, 0, 1, d("100.00"), d("100.00"), d("100.00"), 0, 1),
+    }
+
+
+def test_text_order_compares_digits_not_values(trips):
+    row = _gold(trips(SAMPLE), "text")["2022-06-14"]
+    assert (row.vl_max_dist, row.vl_min_dist, row.vl_avg_dist) == (Decimal("9.00"), Decimal("12.50"), Decimal("17.25"))
+
+
+def test_overlong_distances_count_as_unusable(trips):
+    day = "03-01-2019 10:00"
+    g = _gold(trips([(1, day, None, "Negocio", None, None, t, None) for t in ("4", "9" * 17, "9" * 25, "9" * 15 + ".999")]))["2019-03-01"]
+    assert g.qt_corr == 4 and g.vl_min_dist == Decimal("4.00")
 
 
-def test_text_ordering_swaps_min_and_max(trips):
-    gold = _gold(trips(SAMPLE), "text")
-    assert gold["2016-01-02"].vl_max_dist == Decimal("5.00")
-    assert gold["2016-01-02"].vl_min_dist == Decimal("48.00")
-    assert gold["2016-01-02"].vl_avg_dist == Decimal("26.50")
+def test_own_labels_reach_the_summary(trips):
+    silver = clean.to_silver(trips(SAMPLE), transforms=[clean.derive_day_key()])
+    rows = {r.dt_refe: r for r in layers.daily_summary(silver, business=("NEGOCIO", "Pessoal")).collect()}
+    assert rows["2022-06-14"].qt_corr_neg == 2
 
 
 def test_numeric_order_and_unparseable_distances(trips):

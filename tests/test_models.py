@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 import os
+import tempfile
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tripline.functions import measures
-from tripline.plans import daily, inputs, models, reports
+from tripline.functions import labels, measures
+from tripline.operators import clean, graph
+from tripline.plans import daily, inputs, logbooks, models, reports
 
 
 @pytest.fixture(scope="module")
@@ -95,6 +97,8 @@ def test_place_rank_matches_linear_solve(spark, data_dir):
 
 
 def test_classifier_beats_baseline(spark, data_root):
+    # an observed write before it leaves state in the session that no task may carry
+    daily.sql_over_layers(spark, os.path.join(data_root, "sf0.001")).count()
     row = models.category_classifier(spark, os.path.join(data_root, "sf0.01")).first()
     assert row.train_rows > 0 and row.test_rows > 0
     assert row.accuracy >= row.baseline
@@ -108,20 +112,38 @@ def test_forecast_covers_next_four_weeks(spark, data_dir):
     assert all(r.qt_corr_forecast >= 0 for r in rows)
 
 
-def test_trip_chains_cover_every_timed_trip(spark, data_dir):
-    chains = models.trip_chains(spark, data_dir)
-    total = chains.agg(F.sum("trips")).first()[0]
-    from tripline.functions import dates
-    from tripline.plans import refresh
-
-    final = refresh.final_silver(
-        refresh.RefreshInput(
-            manifest=inputs.trip_delivery(spark, data_dir).where(F.col("payload") == "rows"),
-            rows=inputs.trip_log(spark, data_dir),
-        )
-    )
-    timed = final.where(dates.minute_timestamp("data_inicio").isNotNull()).count()
-    assert total == timed
+def test_chains_by_hand(spark, trips):
+    # Made-up trips: a copy, two in one minute, one across midnight and a jump to another place.
+    rows = [
+        (1, "05-01-2022 08:00", "05-01-2022 08:30", "Negocio", "A", "B", "1", None),
+        (1, "05-01-2022 08:00", "05-01-2022 08:30", "Negocio", "A", "B", "1", None),
+        (1, "05-01-2022 08:00", "05-01-2022 08:40", "Negocio", "B", "C", "2", None),
+        (1, "05-02-2022 00:10", "05-02-2022 00:20", "Negocio", "C", "D", "4", None),
+        (1, "05-02-2022 09:00", "05-02-2022 09:20", "Negocio", "X", "Y", "8", None),
+    ]
+    silver = clean.to_silver(trips(rows)).withColumn("logbook", F.lit("AAA1"))
+    got = sorted((r.dt_refe, r.trips, r.origin, r.destination, float(r.km)) for r in models.chains(silver).collect())
+    assert got == [("2022-05-01", 3, "A", "D", 7.0), ("2022-05-02", 1, "X", "Y", 8.0)]
+
+
+def test_components_of_a_long_chain(spark):
+    names = [f"p{i:04d}" for i in range(400)]
+    edges = spark.createDataFrame(list(zip(names, names[1:])) + [("x", "y")], "a string, b string")
+    vertices = spark.createDataFrame([(n,) for n in [*names, "x", "y", "z"]], "v string")
+    got = {r.v: r.component for r in graph.connected_components(vertices, edges).collect()}
+    assert got == dict.fromkeys(names, "p0000") | {"x": "x", "y": "x", "z": "z"}
+
+
+def test_utilization_counts_days_from_raw_files(spark):
+    # A made-up vehicle with one raw file over three days that drove on one of them.
+    folder = tempfile.mkdtemp(prefix="tables-")
+    spark.sql("""SELECT 1L delivery_id, 'f.csv' file_name, 'AAA1' logbook, DATE'2022-05-01' period_start, DATE'2022-05-03' period_end,
+                 TIMESTAMP_NTZ'2022-05-04 00:00:00' delivered_at, 'text' payload, 1 declared_rows""").write.parquet(f"{folder}/trip_delivery.parquet")
+    spark.createDataFrame([], "delivery_id long, " + ", ".join(f"{c} string" for c in labels.TEXT_COLUMNS)).write.parquet(f"{folder}/trip_log.parquet")
+    lines = ["data_inicio;data_fim;categoria;local_inicio;local_fim;distancia;proposito", "05-02-2022 08:00;05-02-2022 09:00;Negocio;A;B;5;"]
+    spark.createDataFrame([(1, i + 1, t) for i, t in enumerate(lines)], "delivery_id long, line_no int, line string").write.parquet(f"{folder}/delivery_lines.parquet")
+    row = logbooks.vehicle_utilization_monthly(spark, folder).first()
+    assert (row.month, row.covered_days, row.active_days) == ("2022-05", 3, 1)
 
 
 def test_trip_clusters_partition_the_trips(spark, data_dir):

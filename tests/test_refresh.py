@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 
 import pytest
 
@@ -90,6 +91,25 @@ def test_restart_after_any_stage(spark, trips, stage):
     assert journal.count() == journal.select("delivery_id").distinct().count() == 4
 
 
+def test_restart_repairs_a_write_cut_short(spark, trips):
+    """A day that the interrupted step was replacing is gone; the restart brings it back."""
+    inp = _input(spark, trips)
+    lay = refresh.RefreshLayers.in_workspace(tables.new_workspace(spark, "t"))
+
+    def stop(stage, step):
+        if stage == "silver" and step == "2019-02-01":
+            shutil.rmtree(f"{lay.silver.path}/dt_refe=2019-01-16/logbook=AAA1")
+            raise Stop(step)
+
+    with pytest.raises(Stop):
+        refresh.refresh(spark, inp, lay, stop=stop)
+    gold = refresh.refresh(spark, inp, lay)
+    final = refresh.final_silver(inp)
+    assert _gold_rows(gold) == _gold_rows(layers.daily_summary(final))
+    columns = ["dt_refe", "logbook", "delivery_id", "distancia"]
+    assert _gold_rows(layers.read_silver(spark, lay.as_layers()).select(columns)) == _gold_rows(final.select(columns))
+
+
 def test_full_refresh_equals_one_pass_result(spark, data_root):
     """Step-wise refresh over parsed rows and raw files equals the set-based final silver."""
     import os

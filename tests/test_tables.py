@@ -43,11 +43,11 @@ def test_missing_path_raises(spark):
 def test_read_csv_all_text(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8") as fh:
-        fh.write("data_inicio;distancia;proposito\n01-01-2016 21:11;51;Alimentação\n01-02-2016 01:25;5;\n")
+        fh.write("distancia;observacao;proposito\n8.4;pneu furado;\n73;;Visita técnica\n")
     df = files.read_csv(spark, folder)
-    assert df.columns == ["data_inicio", "distancia", "proposito"]
+    assert df.columns == ["distancia", "observacao", "proposito"]
     assert all(t == "string" for _, t in df.dtypes)
-    assert sorted(tuple(r) for r in df.collect()) == [("01-01-2016 21:11", "51", "Alimentação"), ("01-02-2016 01:25", "5", None)]
+    assert sorted(tuple(r) for r in df.collect()) == [("73", None, "Visita técnica"), ("8.4", "pneu furado", None)]
 
 
 def test_save_modes(spark, ws):

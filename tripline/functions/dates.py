@@ -28,7 +28,7 @@ def _shape_regex(pattern: str) -> str:
     out = []
     for ch in pattern:
         out.append("[0-9]" if ch.isalpha() else re.escape(ch))
-    return "^" + "".join(out) + "$"
+    return r"\A" + "".join(out) + r"\z"
 
 
 def _as_col(c: Column | str) -> Column:

@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Shape of a distance text after trimming.
-NUMBER_REGEX = r"^-?[0-9]+(\.[0-9]+)?$"
+# Shape of a distance text after trimming. More than 15 integer digits are no distance but a
+# damaged text: they are reported with the other unusable ones and never stop a job.
+NUMBER_REGEX = r"\A-?0*[0-9]{1,15}(\.[0-9]+)?\z"
 # Per-row distance type: 18 integer digits and 10 decimals, far beyond any trip length.
 DISTANCE_SCALE = 10
 DISTANCE_TYPE = f"decimal(28,{DISTANCE_SCALE})"
@@ -46,7 +47,7 @@ def distance_units(dist: Column) -> Column:
 
 def round2(value: Column) -> Column:
     """Round half-up (away from zero) to two decimals as decimal(17,2)."""
-    return F.round(value, 2).cast(STAT_TYPE)
+    return F.round(value, 2).try_cast(STAT_TYPE)
 
 
 def mean_half_up(unit_sum: Column, n: Column) -> Column:
@@ -62,7 +63,7 @@ def mean_half_up(unit_sum: Column, n: Column) -> Column:
     den = (n_dec * unit * F.lit(2).cast("decimal(1,0)")).cast("decimal(38,0)")
     quotient = ((num - num % den) / den).cast("decimal(38,0)")
     signed = F.when(unit_sum < 0, -quotient).otherwise(quotient)
-    return F.when(n > 0, (signed / F.lit(100)).cast(STAT_TYPE))
+    return F.when(n > 0, (signed / F.lit(100)).try_cast(STAT_TYPE))
 
 
 def text_extreme_to_stat(text: Column) -> Column:

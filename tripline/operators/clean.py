@@ -74,6 +74,6 @@ def flag_incomplete_rows(df: DataFrame) -> DataFrame:
     return flagged.where(F.col("no_day") | F.col("no_category") | F.col("no_distance"))
 
 
-def to_silver(raw: DataFrame, pattern: str = dates.DAY_PATTERN) -> DataFrame:
+def to_silver(raw: DataFrame, pattern: str = dates.DAY_PATTERN, transforms: Iterable[Transform] | None = None) -> DataFrame:
     """Raw trip rows to silver rows: the transform chain, then the incomplete-row filter."""
-    return drop_incomplete_rows(transform_chain(raw, silver_transforms(pattern)))
+    return drop_incomplete_rows(transform_chain(raw, silver_transforms(pattern) if transforms is None else transforms))

@@ -148,15 +148,16 @@ class SilverCounts:
     written_rows: int
 
 
-def silver_clean(spark: SparkSession, layers: Layers) -> SilverCounts:
+def silver_clean(spark: SparkSession, layers: Layers, transforms: Sequence[clean.Transform] | None = None) -> SilverCounts:
     """Silver from bronze: day key, lower-case labels, incomplete rows dropped; the days in
-    the batch replace their stored partitions and every other day is kept.
+    the batch replace their stored partitions and every other day is kept. ``transforms``
+    takes the place of the standard chain, to add steps of your own.
 
     The input and output row counts are observed during the write itself and logged, so no
     extra pass over either table is needed.
     """
     bronze, obs_in = tables.observed(read_bronze(spark, layers), "silver-in")
-    silver, obs_out = tables.observed(clean.to_silver(bronze), "silver-out")
+    silver, obs_out = tables.observed(clean.to_silver(bronze, transforms=transforms), "silver-out")
     tables.replace_partitions(spark, silver, layers.silver.name, layers.silver.path, layers.silver.partition_by)
     counts = SilverCounts(layers.silver.name, tables.observed_rows(obs_in), tables.observed_rows(obs_out))
     log.info("silver %s: %d rows read, %d rows written", counts.table, counts.read_rows, counts.written_rows)
@@ -167,9 +168,12 @@ def silver_clean(spark: SparkSession, layers: Layers) -> SilverCounts:
 # Gold
 # ---------------------------------------------------------------------------------------
 
-def daily_summary(silver: DataFrame, ordering: str = "numeric") -> DataFrame:
-    """One summary row per day of the given silver rows."""
-    return summarize(silver, [DAY], ordering=ordering).select(*GOLD_COLUMNS)
+def daily_summary(silver: DataFrame, ordering: str = "numeric", **accepted) -> DataFrame:
+    """One summary row per day of the given silver rows.
+
+    ``business``, ``personal`` and ``meeting`` set which labels count as such.
+    """
+    return summarize(silver, [DAY], ordering=ordering, **accepted).select(*GOLD_COLUMNS)
 
 
 def gold_from_silver(
@@ -177,6 +181,7 @@ def gold_from_silver(
     layers: Layers,
     days: tuple[str, str] | None = None,
     ordering: str = "numeric",
+    **accepted,
 ) -> tables.WriteAudit:
     """Gold from silver: summarize, then replace the gold days present in the result.
 
@@ -186,7 +191,7 @@ def gold_from_silver(
     silver = read_silver(spark, layers)
     if days is not None:
         silver = silver.where(F.col(DAY).between(days[0], days[1]))
-    gold, obs = tables.observed(daily_summary(silver, ordering), "gold")
+    gold, obs = tables.observed(daily_summary(silver, ordering, **accepted), "gold")
     tables.replace_partitions(spark, gold, layers.gold.name, layers.gold.path, layers.gold.partition_by)
     audit = tables.audit_write(spark, layers.gold.name, obs)
     log.info("gold %s: %d days written, %d days stored", audit.table, audit.batch_rows, audit.table_rows)

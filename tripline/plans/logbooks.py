@@ -75,6 +75,14 @@ def _rows_input(spark: SparkSession, data_dir: str) -> refresh.RefreshInput:
     )
 
 
+def _whole_input(spark: SparkSession, data_dir: str) -> refresh.RefreshInput:
+    return refresh.RefreshInput(
+        manifest=inputs.trip_delivery(spark, data_dir),
+        rows=inputs.trip_log(spark, data_dir),
+        lines=inputs.delivery_lines(spark, data_dir),
+    )
+
+
 def delivery_refresh(spark: SparkSession, data_dir: str, period: str = "month") -> DataFrame:
     """Gold after applying every parsed delivery in arrival order, a later file replacing
     the (logbook, day) pairs it holds."""
@@ -86,12 +94,7 @@ def full_refresh(spark: SparkSession, data_dir: str, period: str = "month") -> D
     """Gold after applying every delivery, parsed rows and raw files alike; files missing a
     required column are rejected and the run goes on."""
     lay = refresh.RefreshLayers.in_workspace(tables.new_workspace(spark))
-    inp = refresh.RefreshInput(
-        manifest=inputs.trip_delivery(spark, data_dir),
-        rows=inputs.trip_log(spark, data_dir),
-        lines=inputs.delivery_lines(spark, data_dir),
-    )
-    return refresh.refresh(spark, inp, lay, period=period)
+    return refresh.refresh(spark, _whole_input(spark, data_dir), lay, period=period)
 
 
 def refresh_restart(
@@ -166,31 +169,20 @@ def logbook_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-
-VEHICLE_UTILIZATION_MONTHLY_SQL = f"""
-WITH covered AS (
-  SELECT DISTINCT logbook, CAST(unnest(generate_series(period_start, period_end, INTERVAL 1 DAY)) AS DATE) AS day
-  FROM trip_delivery),
-active AS (SELECT DISTINCT logbook, CAST(dt_refe AS DATE) AS day FROM ({FINAL_SILVER_SQL}) f)
-SELECT c.logbook, strftime(c.day, '%Y-%m') AS month, count(*) AS covered_days,
-       count(a.day) AS active_days, count(a.day) / count(*) AS utilization
-FROM covered c LEFT JOIN active a ON a.logbook = c.logbook AND a.day = c.day
-GROUP BY ALL
-"""
-
-
 def vehicle_utilization_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vehicle and month: days its delivered logbooks cover, days it drove on among them,
     and the share, to size the fleet.
 
     Covered days come from each delivery's declared period (at most one period of days per
-    delivery); driven days are the refreshed silver's (vehicle, day) pairs.
+    delivery); driven days are the (vehicle, day) pairs of silver after all deliveries, parsed
+    rows and raw files alike.
     """
     manifest = inputs.trip_delivery(spark, data_dir)
     covered = manifest.select(
         "logbook", F.explode(F.sequence("period_start", "period_end")).alias("day")
     ).distinct()
-    active = _final_silver(spark, data_dir).select("logbook", F.to_date("dt_refe").alias("day")).distinct()
+    silver = refresh.final_silver(_whole_input(spark, data_dir))
+    active = silver.select("logbook", F.to_date("dt_refe").alias("day")).distinct()
     joined = covered.join(active.withColumn("_drove", F.lit(True)), ["logbook", "day"], "left")
     per_month = joined.groupBy("logbook", F.date_format("day", "yyyy-MM").alias("month")).agg(
         F.count(F.lit(1)).alias("covered_days"),

@@ -16,28 +16,30 @@ gives one delivery per step.
 Each step runs four stages and records them durably:
 
 1. bronze   - the step's raw rows fully replace the bronze table;
-2. silver   - the step's winning rows replace their (day, logbook) partitions, and their
-               partial measures replace those pairs' rows in a per-pair rollup of silver;
-3. gold     - the touched days are merged from the rollup (one row per vehicle-day, so the
-               cost does not grow with the trips of a day) and replace their gold rows;
+2. silver   - the step's winning rows replace their (day, logbook) partitions;
+3. gold     - the touched days are summarized from all of silver and replace their gold rows;
 4. journal  - the step's deliveries are appended to the journal table as applied.
 
-A restart skips journaled deliveries and re-runs every other one. Re-running a step that
-stopped after stage 1, 2 or 3 rewrites the same partitions with the same rows, so no
-delivery counts twice and none is lost. Files that fail the required-column check are
-journaled as rejected and change nothing.
+The pending deliveries' rows are first stored once, by step, so each step reads only its own.
+
+A restart skips journaled deliveries and re-runs every other one. A step writes no partition
+but those its own rows fill, so wherever a run is cut short, even in the middle of a write,
+running the step again restores them: no delivery counts twice and none is lost. Files that
+fail the required-column check are journaled as rejected, with the columns they miss, and
+change nothing.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripline.functions import labels, measures
+from tripline.functions import labels
 from tripline.operators import clean
 from tripline.plans import layers
 from tripline.sources import tables
@@ -55,7 +57,6 @@ class RefreshLayers:
     silver: layers.Layer
     gold: layers.Layer
     journal: layers.Layer
-    rollup: layers.Layer
 
     @staticmethod
     def in_workspace(ws: tables.Workspace) -> RefreshLayers:
@@ -64,7 +65,6 @@ class RefreshLayers:
             silver=layers.Layer(ws.table("silver"), ws.location("silver"), PAIR),
             gold=layers.Layer(ws.table("gold"), ws.location("gold"), ("dt_refe",)),
             journal=layers.Layer(ws.table("journal"), ws.location("journal")),
-            rollup=layers.Layer(ws.table("silver_pair_rollup"), ws.location("silver_pair_rollup"), ("dt_refe",)),
         )
 
     def as_layers(self) -> layers.Layers:
@@ -165,60 +165,70 @@ def refresh(
     pending = pending.withColumn("_step", _step_column(period))
     # One row per step (a calendar period): the driver loops over periods, never over data.
     steps = [r["_step"] for r in pending.select("_step").distinct().orderBy("_step").collect()]
-    for step_key in steps:
-        _apply_step(spark, inp, lay, pending.where(F.col("_step") == step_key).drop("_step"), step_key, stop)
+    if steps:
+        staged, rejected = _staged(spark, inp, pending)
+        for step_key in steps:
+            own = F.col("_step") == step_key
+            _apply_step(spark, staged.where(own).drop("_step"), rejected, lay, pending.where(own).drop("_step"), step_key, stop)
     return layers.read_gold(spark, lay.as_layers())
 
 
+def _staged(spark: SparkSession, inp: RefreshInput, pending: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Raw rows of all pending deliveries, stored by step, and the rejected files."""
+    raw, rejected = _raw_rows(inp, pending)
+    path = f"{tables.shared_root(spark)}/staged-{uuid.uuid4().hex}"
+    with_step = raw.join(pending.select("delivery_id", "_step"), "delivery_id")
+    with_step.hint("rebalance", "_step").write.partitionBy("_step").parquet(path)
+    if rejected is not None:
+        rejected.write.parquet(f"{path}-rejected")
+        rejected = spark.read.schema(rejected.schema).parquet(f"{path}-rejected")
+    return spark.read.schema(with_step.schema).parquet(path), rejected
+
+
 def _apply_step(
     spark: SparkSession,
-    inp: RefreshInput,
+    raw: DataFrame,
+    rejected: DataFrame | None,
     lay: RefreshLayers,
     step: DataFrame,
     step_key: str,
     stop: StopHook | None,
 ) -> None:
     lay3 = lay.as_layers()
-    raw, rejected = _raw_rows(inp, step)
 
     # 1. bronze: the step's raw rows replace the table.
     tables.write_table(raw, lay.bronze.name, lay.bronze.path, "overwrite")
     if stop:
         stop("bronze", step_key)
 
-    # 2. silver: winning rows of each touched (day, logbook) pair replace that pair, and the
-    # pair's partial measures replace its row in the per-pair rollup.
+    # 2. silver: winning rows of each touched (day, logbook) pair replace that pair.
     bronze = layers.read_bronze(spark, lay3)
     arrivals = step.select("delivery_id", "logbook", "delivered_at")
     cleaned = clean.to_silver(bronze).join(arrivals, "delivery_id", "inner")
-    # The step's winning rows feed the touched days, the silver write and the rollup; they
-    # are checkpointed once to the shared folder instead of being recomputed three times.
+    # The winning rows feed the touched days and the silver write; they are checkpointed once.
     tables.ensure_checkpoint_dir(spark)
     winners = latest_per_pair(cleaned).drop("delivered_at").checkpoint()
     # The touched days are one value per calendar day, so they are collected and used as a
     # literal filter that prunes the day partitions read below.
     days = sorted(r["dt_refe"] for r in winners.select("dt_refe").distinct().collect())
     tables.replace_partitions(spark, winners, lay.silver.name, lay.silver.path, lay.silver.partition_by)
-    _replace_pair_rollup(spark, lay, winners, days)
     if stop:
         stop("silver", step_key)
 
-    # 3. gold: the touched days, merged from the per-pair partial measures of silver.
-    rollup = spark.table(lay.rollup.name).where(F.col("dt_refe").isin(days))
-    gold = measures.finish_summary(rollup.groupBy("dt_refe").agg(*measures.merge_aggregates()), ["dt_refe"])
-    tables.replace_partitions(spark, gold.select(*layers.GOLD_COLUMNS), lay.gold.name, lay.gold.path, lay.gold.partition_by)
+    # 3. gold: the touched days, from all of silver.
+    gold = layers.daily_summary(layers.read_silver(spark, lay3).where(F.col("dt_refe").isin(days)))
+    tables.replace_partitions(spark, gold, lay.gold.name, lay.gold.path, lay.gold.partition_by)
     if stop:
         stop("gold", step_key)
 
     # 4. journal: the step's deliveries are now applied (rejected files included).
     status = F.lit("applied")
     if rejected is not None:
-        rejected_ids = rejected.select("delivery_id", F.lit(True).alias("_rejected"))
-        entries = step.join(rejected_ids, "delivery_id", "left")
-        status = F.when(F.col("_rejected"), F.lit("rejected")).otherwise(F.lit("applied"))
+        entries = step.join(rejected.select("delivery_id", F.col("missing").cast("string")), "delivery_id", "left")
+        status = F.when(F.col("missing").isNotNull(), F.lit("rejected")).otherwise(F.lit("applied"))
     else:
-        entries = step
-    journal = entries.select("delivery_id", F.lit(step_key).alias("step"), status.alias("status"))
+        entries = step.withColumn("missing", F.lit(None).cast("string"))
+    journal = entries.select("delivery_id", F.lit(step_key).alias("step"), status.alias("status"), "missing")
     mode = "append" if spark.catalog.tableExists(lay.journal.name) else "overwrite"
     tables.write_table(journal, lay.journal.name, lay.journal.path, mode)
     if stop:
@@ -226,30 +236,6 @@ def _apply_step(
     log.info("refresh step %s applied", step_key)
 
 
-def pair_partials(silver: DataFrame) -> DataFrame:
-    """Partial daily measures of each (day, logbook) pair of silver rows."""
-    return measures.prepare_measures(silver).groupBy(*PAIR).agg(*measures.summary_aggregates())
-
-
-def _replace_pair_rollup(spark: SparkSession, lay: RefreshLayers, winners: DataFrame, days: list[str]) -> None:
-    """Replace the rollup rows of the pairs in ``winners``; rows of other pairs are kept.
-
-    The rollup has one row per (day, logbook) and is stored by day, so the touched days are
-    rewritten: their kept rows plus the new partials. The merged rows are checkpointed
-    before the write because the write replaces partitions they were read from.
-    """
-    partials = pair_partials(winners)
-    if spark.catalog.tableExists(lay.rollup.name):
-        kept = (
-            spark.table(lay.rollup.name)
-            .where(F.col("dt_refe").isin(days))
-            .join(partials.select(*PAIR), list(PAIR), "left_anti")
-        )
-        partials = kept.unionByName(partials)
-    tables.ensure_checkpoint_dir(spark)
-    tables.replace_partitions(spark, partials.checkpoint(), lay.rollup.name, lay.rollup.path, lay.rollup.partition_by)
-
-
 def rejected_files(spark: SparkSession, lay: RefreshLayers) -> DataFrame:
-    """Deliveries the refresh rejected (their files lack a required column)."""
-    return spark.table(lay.journal.name).where(F.col("status") == "rejected").select("delivery_id", "step")
+    """Deliveries the refresh rejected, with the required columns their files miss."""
+    return spark.table(lay.journal.name).where(F.col("status") == "rejected").select("delivery_id", "step", "missing")
