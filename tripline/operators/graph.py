@@ -98,7 +98,7 @@ def stationary_rank(
                 "old",
             )
         )
-        new = new.checkpoint() if rounds % checkpoint_every == 0 else new.persist()
+        new = new.checkpoint()
         delta, dangling_mass = new.agg(
             F.sum(F.abs(F.col("rank") - F.col("old"))), F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0))
         ).first()
