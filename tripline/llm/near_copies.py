@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tripline.llm import blocks as B
 from tripline.llm import tokens
 from tripline.operators import graph
+from tripline.sources.tables import ensure_checkpoint_dir
 
 SIGNATURE, TREES, DEPTH = 128, 14, 6
 GROUP = 2000
@@ -149,9 +150,11 @@ def groups(spark: SparkSession, docs: DataFrame, words: int = 5, percent: int =
     packed.mapInArrow(run, FOUND).write.parquet(path)
     found = spark.read.schema(FOUND).parquet(path)
 
+    # few pairs meet, and they are read several times below
+    ensure_checkpoint_dir(spark)
     reached = found.where("print is not null").select("print", F.explode("nodes").alias("node"))
     hubs = reached.groupBy("node").agg(F.min("print").alias("hub"), F.max("print").alias("other")).where("hub < other").drop("other")
-    met = reached.join(hubs, "node").where("print != hub").select(F.col("print").alias("a"), F.col("hub").alias("b")).distinct()
+    met = reached.join(hubs, "node").where("print != hub").select(F.col("print").alias("a"), F.col("hub").alias("b")).distinct().checkpoint()
     places = found.where("print is not null").groupBy("print").agg(F.min(F.struct("block", "row")).alias("at"))
     vertices = met.select(F.col("a").alias("v")).union(met.select("b")).distinct()
     candidates = graph.connected_components(vertices, met)
