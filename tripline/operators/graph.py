@@ -36,7 +36,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     while True:
         both = links.union(links.select("b", "a"))
         near = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
-        links = both.where("b > a").join(near, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        links = both.where("b > a").join(near, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         near = links.groupBy("a").agg(F.min("b").alias("m"))
         rest = links.join(near, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         links = rest.union(near).distinct().checkpoint()
