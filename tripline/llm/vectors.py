@@ -36,12 +36,14 @@ CURVES, DIMENSIONS, BITS, RANGES, RECALL = 4, 4, 10, 32, 0.96
 FOUND = "query_id long, vec_id long, score double"
 
 
-def usable(vectors: DataFrame, copies: int, nonzero: bool = False) -> DataFrame:
-    """``vec_id`` and ``vector`` of rows that can take part, at most ``copies`` of equal ones."""
+def usable(vectors: DataFrame, copies: int | None = None, nonzero: bool = False) -> DataFrame:
+    """``vec_id`` and ``vector`` of rows that can take part, at most ``copies`` of equal ones if given."""
     ok = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("vector")).where(F.col("vec_id").isNotNull() & (F.size("vector") > 0) & ok)
     if nonzero:
         rows = rows.where(F.exists("vector", lambda x: x != 0))
+    if copies is None:
+        return rows
     order = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     return rows.withColumn("copy", order).where(F.col("copy") <= copies).drop("copy")
 
@@ -142,7 +144,7 @@ def top_products(spark: SparkSession, vectors: DataFrame, is_query, k: int = 5,
     for i, v in enumerate(sample):
         known[i, : len(v)] = np.floor(np.asarray(v) * scale)
     axes = turned_axes(known)
-    queries = usable(vectors.where(is_query), 1 << 30)
+    queries = usable(vectors.where(is_query))
     lanes, cuts = math.ceil(chunks / LANE), max(1, math.ceil(queries.count() / QUERIES))
     asked = queries.withColumn("cut", F.pmod(F.xxhash64("vec_id"), F.lit(cuts)).cast("int")).withColumn("lane", _every(lanes))
     offered = rows.withColumn("lane", F.col("chunk") % lanes).drop("chunk").withColumn("cut", _every(cuts))
@@ -219,7 +221,7 @@ def nearest(spark: SparkSession, vectors: DataFrame, is_query, k: int = 20) -> D
     Returns query_id, rank, vec_id and score. Zero vectors take no part either. A table with
     no more than k other rows gives all of them.
     """
-    rows, queries = usable(vectors, k + 1, True), usable(vectors.where(is_query), 1 << 30, True)
+    rows, queries = usable(vectors, k + 1, True), usable(vectors.where(is_query), nonzero=True)
     size = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
     width = size[1] or 1
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vector").toPandas()["vector"]
