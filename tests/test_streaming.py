@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from tripline.operators import clean
 from tripline.plans import layers
 from tripline.sources import tables
@@ -43,6 +45,22 @@ def test_file_ingest_takes_each_file_once_across_restarts(spark):
     assert [r.delivery_id for r in spark.read.parquet(rejected).collect()] == [3]
 
 
+def test_mistyped_future_year_does_not_close_days(spark, trips):
+    root = tables.new_workspace(spark, "t").root
+    schema = None
+    for month in (1, 2, 3):
+        rows = [(month, f"{month:02d}-{d:02d}-2019 10:00", None, "Negocio", "A", "B", "5", None) for d in (3, 20)]
+        if month == 1:
+            rows.append((month, "01-21-2919 10:00", None, "Negocio", "A", "B", "5", None))
+        src = trips(rows).withColumn("delivered_at", F.lit(f"2019-{month + 1:02d}-01 08:00").cast("timestamp"))
+        src.coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        schema = schema or src.schema
+        stream = spark.readStream.schema(schema).parquet(f"{root}/landing")
+        daily.start_late_trip_summary(spark, stream, f"{root}/out", f"{root}/_ckpt").awaitTermination()
+    got = sorted((r.dt_refe, r.qt_corr) for r in daily.read_late_trip_summary(spark, f"{root}/out").collect())
+    assert got == [("2019-01-03", 1), ("2019-01-20", 1), ("2019-02-03", 1), ("2019-02-20", 1), ("2019-03-03", 1)]
+
+
 def test_daily_summary_stream_equals_batch(spark, trips):
     ws = tables.new_workspace(spark, "t")
     rows = [(1, f"01-{d % 5 + 1:02d}-2019 10:00", None, "Negocio", "A", "B", str(d), None) for d in range(40)]

@@ -44,24 +44,15 @@ def prepare_measures(df: DataFrame, distance_col: str = "distancia") -> DataFram
     return df.withColumn(DIST, d).withColumn(UNITS, dist.distance_units(F.col(DIST)))
 
 
-def summary_aggregates(
+def count_aggregates(
     business: tuple[str, ...] = (lab.BUSINESS,),
     personal: tuple[str, ...] = (lab.PERSONAL,),
     meeting: tuple[str, ...] = (lab.MEETING,),
-    ordering: str = "numeric",
-    distance_col: str = "distancia",
 ) -> list[Column]:
-    """Aggregate columns over prepared silver rows; see ``finish_summary``.
-
-    ``ordering='numeric'`` takes min and max of the parsed distance. ``ordering='text'``
-    takes them from the distance texts compared by code point (so '5' is above '48', as a
-    min or max over a text column gives), and converts the chosen text afterwards.
-    """
-    if ordering not in ("numeric", "text"):
-        raise ValueError(f"ordering must be 'numeric' or 'text', not {ordering!r}")
+    """Counts of trips by label and the distance sum, over prepared silver rows."""
     cat = F.col("categoria")
     purpose = F.col("proposito")
-    aggs = [
+    return [
         F.count(F.lit(1)).alias("qt_corr"),
         F.count_if(lab.is_label(cat, business)).alias("qt_corr_neg"),
         F.count_if(lab.is_label(cat, personal)).alias("qt_corr_pess"),
@@ -70,11 +61,12 @@ def summary_aggregates(
         F.count(F.col(DIST)).alias(MEASURED),
         F.sum(F.col(UNITS)).alias(UNIT_SUM),
     ]
-    if ordering == "numeric":
-        aggs += [F.max(F.col(DIST)).alias(TEXT_MAX), F.min(F.col(DIST)).alias(TEXT_MIN)]
-    else:
-        aggs += [F.max(F.col(distance_col)).alias(TEXT_MAX), F.min(F.col(distance_col)).alias(TEXT_MIN)]
-    return aggs
+
+
+def summary_aggregates(**labels) -> list[Column]:
+    """Aggregate columns over prepared silver rows, with min and max of the parsed distance;
+    see ``finish_summary``. ``labels`` are those of ``count_aggregates``."""
+    return [*count_aggregates(**labels), F.max(F.col(DIST)).alias(TEXT_MAX), F.min(F.col(DIST)).alias(TEXT_MIN)]
 
 
 def merge_aggregates() -> list[Column]:
@@ -113,14 +105,23 @@ def summarize(
 ) -> DataFrame:
     """The daily trip summary of silver rows, grouped by ``keys`` (one hash aggregation).
 
-    With ``rollup=True`` the keys are rolled up as a hierarchy (all keys, all but the last,
-    ..., none) in the same aggregation, and ``_gid`` holds Spark's grouping id.
+    ``ordering='numeric'`` takes min and max of the parsed distance. ``ordering='text'``
+    takes them from the distance texts compared by code point (so '5' is above '48', as a
+    min or max over a text column gives), and converts the chosen text afterwards. Text
+    extremes need sorted rows, so rows with equal texts are folded by hashing first.
+
+    With ``rollup=True`` the groups are rolled up as a hierarchy (all keys, all but the last,
+    ..., none), and ``_gid`` holds Spark's grouping id.
     """
+    if ordering not in ("numeric", "text"):
+        raise ValueError(f"ordering must be 'numeric' or 'text', not {ordering!r}")
     prepared = prepare_measures(df)
-    aggs = summary_aggregates(ordering=ordering, **labels)
+    if ordering == "text":
+        texts = prepared.groupBy(*keys, F.col("distancia").alias(TEXT_MAX)).agg(*count_aggregates(**labels))
+        agg = texts.withColumn(TEXT_MIN, F.col(TEXT_MAX)).groupBy(*keys).agg(*merge_aggregates())
+    else:
+        agg = prepared.groupBy(*keys).agg(*summary_aggregates(**labels))
     if rollup:
-        agg = prepared.rollup(*keys).agg(*aggs, F.grouping_id().alias("_gid"))
+        agg = agg.rollup(*keys).agg(*merge_aggregates(), F.grouping_id().alias("_gid"))
         keys = [*keys, "_gid"]
-    else:
-        agg = prepared.groupBy(*keys).agg(*aggs)
     return finish_summary(agg, keys, ordering, count_type)

@@ -75,7 +75,7 @@ def _rows_input(spark: SparkSession, data_dir: str) -> refresh.RefreshInput:
     )
 
 
-def _whole_input(spark: SparkSession, data_dir: str) -> refresh.RefreshInput:
+def whole_input(spark: SparkSession, data_dir: str) -> refresh.RefreshInput:
     return refresh.RefreshInput(
         manifest=inputs.trip_delivery(spark, data_dir),
         rows=inputs.trip_log(spark, data_dir),
@@ -94,7 +94,7 @@ def full_refresh(spark: SparkSession, data_dir: str, period: str = "month") -> D
     """Gold after applying every delivery, parsed rows and raw files alike; files missing a
     required column are rejected and the run goes on."""
     lay = refresh.RefreshLayers.in_workspace(tables.new_workspace(spark))
-    return refresh.refresh(spark, _whole_input(spark, data_dir), lay, period=period)
+    return refresh.refresh(spark, whole_input(spark, data_dir), lay, period=period)
 
 
 def refresh_restart(
@@ -181,7 +181,7 @@ def vehicle_utilization_monthly(spark: SparkSession, data_dir: str) -> DataFrame
     covered = manifest.select(
         "logbook", F.explode(F.sequence("period_start", "period_end")).alias("day")
     ).distinct()
-    silver = refresh.final_silver(_whole_input(spark, data_dir))
+    silver = refresh.final_silver(whole_input(spark, data_dir))
     active = silver.select("logbook", F.to_date("dt_refe").alias("day")).distinct()
     joined = covered.join(active.withColumn("_drove", F.lit(True)), ["logbook", "day"], "left")
     per_month = joined.groupBy("logbook", F.date_format("day", "yyyy-MM").alias("month")).agg(

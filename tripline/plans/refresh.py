@@ -88,12 +88,13 @@ class RefreshInput:
 def latest_per_pair(clean_rows: DataFrame) -> DataFrame:
     """Rows of the latest delivery, by ``(delivered_at, delivery_id)``, of each (day, logbook).
 
-    The latest delivery per pair is found with one aggregation (partial per task, so a hot
-    pair costs nothing extra) and the rows are then kept with a semi-join on the pair and
-    the winning delivery.
+    The deliveries of each pair are found by hashing (folded in each task, so a hot pair
+    costs nothing extra), the latest of them is picked, and the rows are then kept with a
+    semi-join on the pair and the winning delivery.
     """
     order = F.struct("delivered_at", "delivery_id")
-    winners = clean_rows.groupBy(*PAIR).agg(F.max(order).alias("_w")).select(
+    deliveries = clean_rows.select(*PAIR, "delivered_at", "delivery_id").distinct()
+    winners = deliveries.groupBy(*PAIR).agg(F.max(order).alias("_w")).select(
         *PAIR, F.col("_w.delivery_id").alias("delivery_id")
     )
     return clean_rows.join(winners, [*PAIR, "delivery_id"], "left_semi")

@@ -63,8 +63,12 @@ def start_late_trip_summary(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Daily summaries by trip day, published once per day after the watermark passes it;
-    trips later than ``lateness`` behind the newest trip day seen are dropped."""
+    trips later than ``lateness`` behind the newest trip day seen are dropped.
+
+    ``trips`` also has ``delivered_at``, when the row's file arrived. A trip dated after that
+    is a typing error and is left out; it would close all days before it."""
     silver = clean.to_silver(trips).withColumn("trip_day", F.to_timestamp("dt_refe", "yyyy-MM-dd"))
+    silver = silver.where(F.col("trip_day") <= F.col("delivered_at"))
     prepared = measures.prepare_measures(silver.withWatermark("trip_day", lateness))
     state = prepared.groupBy(F.window("trip_day", "1 day").alias("day")).agg(*measures.summary_aggregates())
     keyed = state.withColumn("dt_refe", F.date_format(F.col("day.start"), "yyyy-MM-dd")).drop("day")
