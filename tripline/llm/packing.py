@@ -24,6 +24,8 @@ from tripline.llm import blocks as B
 
 WINDOW = 1 << 22
 SLICE = 1 << 22
+#: New words encoded at a time: the tokenizer's results take a hundred times the memory of the ids.
+AT_ONCE = 4096
 #: A piece's length at which its quadratic attention cost equals its linear cost.
 QUADRATIC = 4096
 #: Sequences of low cost that are tried before a piece is cut.
@@ -64,8 +66,10 @@ class WordIds:
                 parts[word] = core.lower() if core.isascii() else core, word[len(core) :]
         new = {p for own in parts.values() for p in own if p} | {w for w in words if w not in parts}
         new = [w for w in new if w not in self.known]
-        for word, found in zip(new, self.model.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.add(word, found.ids)
+        for low in range(0, len(new), AT_ONCE):
+            part = new[low : low + AT_ONCE]
+            for word, found in zip(part, self.model.encode_batch_fast(part, add_special_tokens=False), strict=True):
+                self.add(word, found.ids)
         for word, own in parts.items():
             if word not in self.known:
                 at = [self.known[p] for p in own if p]
