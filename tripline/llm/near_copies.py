@@ -28,7 +28,7 @@ from tripline.sources.tables import ensure_checkpoint_dir
 
 SIGNATURE, TREES, DEPTH = 128, 14, 6
 GROUP = 2000
-SLICE = 1 << 21
+SLICE = 1 << 20
 _SEEDS = np.random.default_rng(5).integers(1, 1 << 32, SIGNATURE, dtype=np.uint32) | np.uint32(1)
 FOUND = "block long, row int, doc_id long, n_shingles long, print long, nodes array<long>"
 

@@ -11,9 +11,10 @@ sequence needs padding.
 from __future__ import annotations
 
 import heapq
+import os
+import string
 import zlib
 from array import array
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +22,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from tripline.llm import blocks as B
+from tripline.llm import tokens
 
 WINDOW = 1 << 22
-SLICE = 1 << 22
+SLICE = 1 << 20
 #: New words encoded at a time: the tokenizer's results take a hundred times the memory of the ids.
 AT_ONCE = 4096
 #: A piece's length at which its quadratic attention cost equals its linear cost.
@@ -32,66 +34,88 @@ QUADRATIC = 4096
 TRIES = 16
 #: Marks that often follow a word and never form a token with its letters.
 MARKS = ".,;:!?*$%&#|"
+_MARK, _PLAIN = (np.isin(np.arange(256), list(map(ord, c))) for c in (MARKS, string.ascii_letters + string.digits))
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
+def word_parts(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, size and hash of each word between blanks or line feeds; marks at its end are a part of their own.
+
+    Case counts only in words with a ``<``, which may be special tokens.
+    """
+    solid = (raw != 32) & (raw != 10)
+    begins = solid.copy()
+    begins[1:] &= ~solid[:-1]
+    docs = offsets[:-1][np.diff(offsets) > 0]
+    begins[docs] = solid[docs]
+    start = np.flatnonzero(begins)
+    if not len(start):
+        return start, start, np.zeros(0, np.uint64)
+    end = start + np.add.reduceat(solid, start, dtype=np.int64)
+    last = np.maximum.accumulate(np.where(_MARK[raw], 0, np.arange(len(raw), dtype=np.int32)))[end - 1]
+    begins[last[(last >= start) & (last < end - 1) & _PLAIN[raw[last]]] + 1] = True
+    lower = tokens.LOWER[raw]
+    for i in np.unique(np.searchsorted(start, np.flatnonzero(raw == ord("<")), "right") - 1).tolist():
+        lower[start[i] : end[i]] = raw[start[i] : end[i]]
+    start = np.flatnonzero(begins)
+    return start, np.add.reduceat(solid, start, dtype=np.int64), tokens.hashes(lower, solid, start)
+
+
 class WordIds:
     """Token ids of texts, each distinct word encoded once.
 
-    The tokenizer must ignore case and treat text between blanks or line feeds alike wherever it stands. When
+    The tokenizer must ignore case and treat text between blanks or line feeds alike wherever it stands,
+    with marks after a letter or digit as tokens of their own. Known words are kept as 64-bit hashes. When
     ``limit`` words are known, all are forgotten; that changes the time, not the ids.
     """
 
     def __init__(self, path: str, limit: int = 1_000_000) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core already
         from tokenizers import Tokenizer
 
         self.model, self.limit = Tokenizer.from_file(path), limit
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.keys, self.entry = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.flat, self.starts = array("I"), array("q", [0])
 
-    def add(self, word: str, ids) -> None:
-        self.known[word] = len(self.starts) - 1
-        self.flat.extend(ids)
-        self.starts.append(len(self.flat))
-
-    def learn(self, words: list[str]) -> None:
-        """Encode new words. Letters and the marks after them are encoded apart, as the tokenizer splits them."""
-        parts = {}
-        for word in words:
-            core = word.rstrip(MARKS)
-            if core.isalpha():
-                parts[word] = core.lower() if core.isascii() else core, word[len(core) :]
-        new = {p for own in parts.values() for p in own if p} | {w for w in words if w not in parts}
-        new = [w for w in new if w not in self.known]
-        for low in range(0, len(new), AT_ONCE):
-            part = new[low : low + AT_ONCE]
-            for word, found in zip(part, self.model.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self.add(word, found.ids)
-        for word, own in parts.items():
-            if word not in self.known:
-                at = [self.known[p] for p in own if p]
-                self.add(word, [i for a in at for i in self.flat[self.starts[a] : self.starts[a + 1]]])
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids end to end, and where each text's ids begin (one more at the end)."""
-        if len(self.known) > self.limit:
+    def entries(self, keys: np.ndarray) -> np.ndarray:
+        """Entry of each key, -1 for unknown ones."""
+        if not len(self.keys):
+            return np.full(len(keys), -1)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.entry[at], -1)
+
+    def learn(self, keys: np.ndarray, words: list[str]) -> None:
+        """Encode new words; ``keys`` are sorted."""
+        place = np.searchsorted(self.keys, keys)
+        self.entry = np.insert(self.entry, place, len(self.starts) - 1 + np.arange(len(keys)))
+        self.keys = np.insert(self.keys, place, keys)
+        for low in range(0, len(words), AT_ONCE):
+            for found in self.model.encode_batch_fast(words[low : low + AT_ONCE], add_special_tokens=False):
+                self.flat.extend(found.ids)
+                self.starts.append(len(self.flat))
+
+    def encode(self, raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts in ``raw`` end to end, and where each text's ids begin (one more at the end)."""
+        start, size, keys = word_parts(raw, offsets)
+        if not len(start):
+            return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
+        if len(self.keys) > self.limit:
             self.forget()
-        per_text = [t.replace("\n", " ").split(" ") for t in texts]
-        words = [w for own in per_text for w in own]
-        at = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
-        new = np.flatnonzero(at < 0).tolist()
-        if new:
-            self.learn(list(dict.fromkeys([words[i] for i in new])))
-            at[new] = [self.known[words[i]] for i in new]
-        starts, flat = np.frombuffer(self.starts, np.int64).copy(), np.frombuffer(self.flat, np.uint32).copy() if self.flat else np.zeros(0, np.uint32)
-        size = starts[at + 1] - starts[at]
-        ends = np.cumsum(size)
-        ids = flat[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[at] - ends + size, size)]
-        last = np.cumsum([0, *map(len, per_text)])
-        return ids, np.concatenate(([0], ends))[last]
+        keys, first, which = np.unique(keys, return_index=True, return_inverse=True)
+        entry = self.entries(keys)
+        new = np.flatnonzero(entry < 0)
+        if len(new):
+            data, at = raw.tobytes(), start[first[new]]
+            self.learn(keys[new], [data[a:b].decode("utf-8", "replace") for a, b in zip(at.tolist(), (at + size[first[new]]).tolist(), strict=True)])
+            entry = self.entries(keys)
+        starts, flat, entry = np.frombuffer(self.starts, np.int64), np.frombuffer(self.flat or bytes(4), np.uint32), entry[which]
+        count = starts[entry + 1] - starts[entry]
+        ends = np.cumsum(count)
+        ids = flat[np.arange(ends[-1]) + np.repeat(starts[entry] - ends + count, count)]
+        return ids, np.concatenate(([0], ends))[np.searchsorted(start, offsets)]
 
 
 _encoders: dict[str, WordIds] = {}
@@ -172,14 +196,13 @@ def pack_sequences(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
             return pa.RecordBatch.from_pydict(out), int(sequence.max()) + 1
 
         for batch in batches:
-            _, offsets = B.text_bytes(batch.column("text"))
+            raw, offsets = B.text_bytes(batch.column("text"))
             for low, high in B.slices(offsets, SLICE):
-                part = batch.slice(low, high - low)
-                found, at = encoder.encode([t or "" for t in part.column("text").to_pylist()])
+                found, at = encoder.encode(raw[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low])
                 size = np.diff(at)
                 whole = np.full(len(found) + len(size), end_id, np.uint32)
                 whole[np.arange(len(found)) + np.repeat(np.arange(len(size)), size)] = found
-                held.append((part.column("doc_id").to_pylist(), whole, at + np.arange(len(at))))
+                held.append((batch.column("doc_id").slice(low, high - low).to_pylist(), whole, at + np.arange(len(at))))
                 tokens += len(whole)
                 if tokens >= WINDOW:
                     rows, used = window()

@@ -27,7 +27,7 @@ from tripline.llm import tokens
 SAMPLE = 20_000
 BINS, PAIR_BINS, PAIRS = 32, 8, 6
 ROUNDS, PAIR_ROUNDS, RATE, LEAF = 120, 60, 0.15, 10
-SLICE = 1 << 21
+SLICE = 1 << 20
 MEASURES = ("size", "upper", "symbols", "bars", "marks", "digits", "breaks", "beyond_ascii", "word_length", "repeated", "distinct", "words")
 
 _CLASSES = np.zeros((256, 7), bool)

@@ -25,6 +25,17 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def hashes(raw: np.ndarray, solid: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hash of the solid bytes from each start to the next."""
+    raw, solid, starts = raw[starts[0] :], solid[starts[0] :], starts - starts[0]
+    place = np.arange(len(raw)) - np.repeat(starts, np.diff(np.append(starts, len(raw))))
+    powers = np.full(int(place.max()) + 2, _STEP, np.uint64)
+    powers[0] = 1
+    value = _BYTES[raw] * np.multiply.accumulate(powers)[place]
+    value[~solid] = 0
+    return mixed(np.add.reduceat(value, starts))
+
+
 def words(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word in order, and where each document's words begin (one more at the end)."""
     solid = ~SPACE[raw]
@@ -35,13 +46,4 @@ def words(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     starts = np.flatnonzero(begins)
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    place = np.arange(len(raw)) - np.repeat(starts, np.diff(np.append(starts, len(raw)))) if starts[0] == 0 else None
-    if place is None:
-        place = np.zeros(len(raw), np.int64)
-        place[starts[0] :] = np.arange(starts[0], len(raw)) - np.repeat(starts, np.diff(np.append(starts, len(raw))))
-    powers = np.full(int(place.max()) + 2, _STEP, np.uint64)
-    powers[0] = 1
-    powers = np.multiply.accumulate(powers)
-    value = _BYTES[LOWER[raw]] * powers[place]
-    value[~solid] = 0
-    return mixed(np.add.reduceat(value, starts)), np.searchsorted(starts, offsets)
+    return hashes(LOWER[raw], solid, starts), np.searchsorted(starts, offsets)
