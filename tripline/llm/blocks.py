@@ -42,8 +42,14 @@ def from_binary(data) -> pa.Table:
     return pa.ipc.open_stream(data.as_buffer() if isinstance(data, pa.Scalar) else data).read_all()
 
 
+def release() -> None:
+    """Give back what Arrow holds of earlier batches; Python workers live on from task to task."""
+    pa.default_memory_pool().release_unused()
+
+
 def text_bytes(texts: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts end to end, and the offset where each begins (one more at the end)."""
+    release()
     column = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
     if isinstance(column, pa.ChunkedArray):
         column = pa.concat_arrays(column.chunks) if column.num_chunks else pa.array([], pa.string())
@@ -178,6 +184,7 @@ def corpus_counts(rows: DataFrame) -> DataFrame:
     """Answer rows made by ``sent`` with the number of times each key occurs in all blocks."""
 
     def run(group: pa.Table) -> pa.Table:
+        release()
         levels = Levels()
         for data in group.column("data"):
             batch = from_binary(data)
