@@ -9,7 +9,7 @@ import tempfile
 
 from tripline.functions import labels
 from tripline.plans import ingest, layers
-from tripline.sources import files
+from tripline.sources import files, tables
 
 # Made-up delivered files for the test: varied headers, quoting, cut-short lines.
 FILES = {
@@ -89,3 +89,20 @@ def test_files_on_disk_read_back_as_lines(spark):
     assert got == want
     records, _ = layers.delivered_records(lines)
     assert sorted((tuple(r) for r in records.collect()), key=str) == _expected_records()
+
+
+def test_ingest_stores_rejected_files_and_new_columns(spark):
+    # made up for the test: the second file has a column of its own, the third lacks two
+    files = {
+        1: ["data_inicio;categoria;distancia;proposito", "03-04-2021 07:15;Negocio;8.5;Visita"],
+        2: ["Proposito;Distancia;Motorista;Categoria;Data_Inicio", "Banco;3;Rui;Pessoal;03-05-2021 18:40"],
+        3: ["data_inicio;categoria;km", "03-06-2021 09:00;Negocio;4"],
+    }
+    lines = spark.createDataFrame([(i, n + 1, t) for i, own in files.items() for n, t in enumerate(own)], "delivery_id long, line_no int, line string")
+    lay = layers.Layers.in_workspace(tables.new_workspace(spark))
+    result = layers.ingest_lines(spark, lines, lay)
+    assert [(r.delivery_id, r.missing, r.extra) for r in result.rejected.collect()] == [(3, ["distancia", "proposito"], ["km"])]
+    stored = layers.read_bronze(spark, lay).orderBy("delivery_id").select("delivery_id", "distancia", "motorista").collect()
+    assert [tuple(r) for r in stored] == [(1, "8.5", None), (2, "3", "Rui")]
+    layers.silver_clean(spark, lay)
+    assert layers.read_silver(spark, lay).where("motorista = 'Rui'").count() == 1

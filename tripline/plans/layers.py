@@ -80,10 +80,13 @@ def delivered_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse delivered lines into bronze records and a report of rejected files.
 
     Returns ``(records, rejected)``: records of files whose lower-cased header holds every
-    required column, as delivery_id plus the eight text columns; and one row per other
-    file with the ``missing`` required names and ``extra`` unknown names.
+    required column, as delivery_id plus the eight text columns and any other named column
+    that those files hold; and one row per other file with the ``missing`` required names
+    and ``extra`` unknown names. The headers are checkpointed, so files are not read for
+    them again.
     """
-    headers = delimited.file_headers(lines)
+    tables.ensure_checkpoint_dir(lines.sparkSession)
+    headers = delimited.file_headers(lines).checkpoint()
     ok = quality.has_required(F.col("columns"))
     accepted = headers.where(ok)
     rejected = headers.where(~ok).select(
@@ -92,18 +95,24 @@ def delivered_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         quality.extra_columns(F.col("columns")).alias("extra"),
     )
     width = delimited.header_width(headers)
-    records = delimited.parse_records(lines, accepted, labels.TEXT_COLUMNS, width=width)
+    names = accepted.select(F.explode(quality.extra_columns(F.col("columns"))).alias("name")).distinct()
+    extra = sorted(r["name"] for r in names.where(~F.col("name").isin("", "delivery_id", DAY)).collect())
+    records = delimited.parse_records(lines, accepted, [*labels.TEXT_COLUMNS, *extra], width=width)
     return records, rejected
 
 
 def ingest_lines(spark: SparkSession, lines: DataFrame, layers: Layers) -> BronzeResult:
     """Bronze from delivered lines: parse, reject files lacking required columns, fully
-    overwrite the bronze table, audit it."""
+    overwrite the bronze table, audit it. Rejected files are stored beside it, in the table
+    ``<bronze>_rejected``, with the columns that each one lacks."""
     records, rejected = delivered_records(lines)
+    name = f"{layers.bronze.name}_rejected"
+    tables.write_table(rejected, name, f"{layers.bronze.path}_rejected", "overwrite")
+    rejected = spark.table(name)
     batch, obs = tables.observed(records, "bronze")
     tables.write_table(batch, layers.bronze.name, layers.bronze.path, "overwrite")
     audit = tables.audit_write(spark, layers.bronze.name, obs)
-    log.info("bronze %s: %d rows written, %d rows stored", audit.table, audit.batch_rows, audit.table_rows)
+    log.info("bronze %s: %d rows written, %d rows stored; rejected files are in %s", audit.table, audit.batch_rows, audit.table_rows, name)
     return BronzeResult(audit, rejected)
 
 
