@@ -31,8 +31,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the passages of 400 bytes that occur more than once; none is dropped."""
-    return _counted(repeats.remove_repeats(spark, docs))
+    """Documents without the passages of over 50 words that occur more than once; none is dropped."""
+    return _counted(repeats.remove_repeats(spark, docs, 51, words=True))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tripline.llm import context_tree, near_copies, packing, personal_data, pieces, quality, repeats, token_counts
 
 SPACE = "\x20\x09-\x0d"
@@ -57,6 +58,27 @@ def test_repeats_match_brute_force(spark, texts):
     assert got == want and any(w[1] for w in want.values())
 
 
+def test_repeated_words_match_brute_force(spark, texts):
+    length, rows = 12, [*texts, (410, "  A b\n" * 9), (411, " \n lead"), (412, "x" * 500 + " " + "x" * 500)]
+    data = [(i, re.findall(f"[^{SPACE}]+[{SPACE}]*", t or ""), t) for i, t in rows]
+    runs = [[tuple(w.rstrip() for w in ws[p : p + length]) for p in range(len(ws) - length + 1)] for _, ws, _ in data]
+    seen = Counter(r for own in runs for r in own)
+    want = {}
+    for (i, ws, t), own in zip(data, runs, strict=True):
+        gone = {p + k for p, r in enumerate(own) if seen[r] > 1 for k in range(length)}
+        blanks = re.match(f"[{SPACE}]*", t or "")[0]
+        want[i] = t if t is None else blanks + "".join(w for k, w in enumerate(ws) if k not in gone)
+    got = {r.doc_id: r.text for r in repeats.remove_repeats(spark, _table(spark, rows), length, words=True).collect()}
+    assert got == want and sum(want[i] != t for i, t in rows) > 100
+
+
+def test_corpus_loses_short_passages_of_over_50_words(spark):
+    shared = [f"w{i}" for i in range(51)]
+    rows = [(1, " ".join(["one", *shared, "end"])), (2, " ".join(["two", *shared, "stop"])), (3, " ".join(["x", *shared[:50]]))]
+    kept = {r.doc_id: r.text for r in corpus_pipeline.cut_repeats(spark, _table(spark, rows), "").collect()}
+    assert kept == {1: "one end", 2: "two stop", 3: rows[2][1]}
+
+
 def test_near_copies_match_brute_force(spark, texts):
     sets = {}
     for i, t in texts:

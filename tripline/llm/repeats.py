@@ -1,7 +1,9 @@
 """Removal of long passages that repeat anywhere in a corpus.
 
 A byte goes when it lies in a string of ``length`` bytes that also starts somewhere else, in
-the same document or another. Strings are judged on the input, so every copy goes.
+the same document or another. Strings are judged on the input, so every copy goes. Lengths can
+also count words: then whole words are compared, whatever blanks stand between them, and a word
+goes with the blanks after it.
 
 Each block of documents is one batch with its own suffix array: the fingerprints of the
 suffixes' first ``length`` bytes in sorted order, which is all the order that a match of that
@@ -29,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tripline.llm import blocks as B
+from tripline.llm import tokens
 
 SLICE = 1 << 21
 PLACE = np.uint64((1 << 28) - 1)
@@ -54,12 +57,25 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 
 class Suffixes:
-    """Fingerprints of strings and runs of equal anchors in some documents laid end to end."""
+    """Fingerprints of strings and runs of equal anchors in some documents laid end to end.
 
-    def __init__(self, raw: np.ndarray, offsets: np.ndarray, length: int) -> None:
-        self.length, n = length, len(raw)
+    Strings are made of bytes, or of words if ``words`` is set; places and sizes count these.
+    """
+
+    def __init__(self, raw: np.ndarray, offsets: np.ndarray, length: int, words: bool = False) -> None:
+        self.length, self.begin, self.end = length, None, None
+        if words:
+            solid, self.begin = tokens.word_starts(raw, offsets)
+            values = tokens.hashes(raw, solid, self.begin) if len(self.begin) else np.zeros(0, np.uint64)
+            self.end = np.minimum(np.append(self.begin[1:], len(raw)), offsets[np.searchsorted(offsets, self.begin, "right")]) if len(self.begin) else self.begin
+            offsets = np.searchsorted(self.begin, offsets)
+        else:
+            values = _BYTES[raw]
+        n = len(values)
+        values *= _power(_FACTOR, n)
         self.sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(_BYTES[raw] * _power(_FACTOR, n), out=self.sums[1:])
+        np.cumsum(values, out=self.sums[1:])
+        del values
         self.back = _power(_INVERSE, n + 1)
         valid = np.zeros(n + 1, np.int8)
         full = np.diff(offsets) >= length
@@ -89,9 +105,13 @@ class Suffixes:
         self.whole = _mixed(self.of(self.low, self.high - self.low + length - 1) + (self.high - self.low).astype(np.uint64) * B.MIX)
 
     def of(self, at: np.ndarray, size) -> np.ndarray:
-        """Fingerprints of the strings of ``size`` bytes at ``at``."""
+        """Fingerprints of the strings of ``size`` bytes or words at ``at``."""
         return (self.sums[at + size] - self.sums[at]) * self.back[at]
 
+    def edges(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First byte of the strings at ``at``, and the byte after their last."""
+        return (at, at + self.length) if self.begin is None else (self.begin[at], self.end[at + self.length - 1])
+
     def places(self, runs: np.ndarray) -> np.ndarray:
         """All places where the strings of these runs start."""
         size = self.high[runs] - self.low[runs]
@@ -102,25 +122,25 @@ def _lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndar
     return values[np.searchsorted(keys, wanted)] if len(wanted) else np.zeros(0)
 
 
-def _parts_of(texts: pa.ChunkedArray, length: int):
+def _parts_of(texts: pa.ChunkedArray, length: int, words: bool):
     raw, offsets = B.text_bytes(texts)
     for low, high in B.slices(offsets, SLICE):
         own = offsets[low : high + 1]
-        yield low, raw[own[0] : own[-1]], own - own[0], Suffixes(raw[own[0] : own[-1]], own - own[0], length)
+        yield low, raw[own[0] : own[-1]], own - own[0], Suffixes(raw[own[0] : own[-1]], own - own[0], length, words)
 
 
-def removed_places(spark: SparkSession, docs: DataFrame, finish: Callable, schema, length: int = 400, text: str = "text") -> DataFrame:
+def removed_places(spark: SparkSession, docs: DataFrame, finish: Callable, schema, length: int = 400, text: str = "text", words: bool = False) -> DataFrame:
     """``finish(documents, [(first document, bytes, offsets, removed)])`` for each block of documents."""
     packed = B.pack(spark, docs, text)
     parts = B.parts_for(packed)
 
     def sampled(table):
-        keys = [k for *_, s in _parts_of(table.column(text), length) for k in (s.gram, s.whole)]
+        keys = [k for *_, s in _parts_of(table.column(text), length, words) for k in (s.gram, s.whole)]
         return B.distinct(np.concatenate(keys)) if keys else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
 
     def judged(table, answers):
         """By slice: its suffixes, runs that repeat whole, and the starts to compare one by one."""
-        found = list(_parts_of(table.column(text), length))
+        found = list(_parts_of(table.column(text), length, words))
         keys = B.distinct(np.concatenate([k for *_, s in found for k in (s.gram, s.whole)]))[0] if found else np.zeros(0, np.uint64)
         counts = B.answered(answers, 0, keys, parts)
         for low, raw, offsets, s in found:
@@ -137,11 +157,12 @@ def removed_places(spark: SparkSession, docs: DataFrame, finish: Callable, schem
         keys = B.distinct(np.concatenate([x[-1] for x in found]))[0] if found else np.zeros(0, np.uint64)
         counts = B.answered(answers, 1, keys, parts)
         out = []
-        for low, raw, offsets, _, sure, at, own in found:
+        for low, raw, offsets, s, sure, at, own in found:
             change = np.zeros(len(raw) + 1, np.int32)
             for starts in (sure, at[_lookup(keys, counts, own) > 1]):
-                change[starts] += 1
-                change[starts + length] -= 1
+                first_byte, after = s.edges(starts)
+                change[first_byte] += 1
+                change[after] -= 1
             out.append((low, raw, offsets, np.cumsum(change[:-1]) > 0))
         return finish(table, out)
 
@@ -174,10 +195,10 @@ def repeat_report(spark: SparkSession, docs: DataFrame, length: int = 400) -> Da
     return removed_places(spark, docs.select("doc_id", "text"), finish, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string", length)
 
 
-def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 400) -> DataFrame:
+def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 400, words: bool = False) -> DataFrame:
     """``docs`` with the repeated passages cut out of ``text``; all rows and columns stay.
 
-    A character that loses some of its bytes goes as a whole. A NULL text stays NULL.
+    ``length`` counts bytes, or words if ``words`` is set. A character that loses some of its bytes goes as a whole. A NULL text stays NULL.
     """
 
     def finish(table, found):
@@ -189,4 +210,4 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 400) -> D
         new = pa.array([t if v else None for t, v in zip(texts, old.is_valid().to_pylist(), strict=True)], old.type)
         return table.set_column(at, table.schema.field(at), new)
 
-    return removed_places(spark, docs, finish, docs.schema, length)
+    return removed_places(spark, docs, finish, docs.schema, length, words=words)

@@ -36,14 +36,19 @@ def hashes(raw: np.ndarray, solid: np.ndarray, starts: np.ndarray) -> np.ndarray
     return mixed(np.add.reduceat(value, starts))
 
 
-def words(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word in order, and where each document's words begin (one more at the end)."""
+def word_starts(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which bytes belong to words, and where each word starts."""
     solid = ~SPACE[raw]
     begins = solid.copy()
     begins[1:] &= ~solid[:-1]
     starts_of_docs = offsets[:-1][np.diff(offsets) > 0]
     begins[starts_of_docs] = solid[starts_of_docs]
-    starts = np.flatnonzero(begins)
+    return solid, np.flatnonzero(begins)
+
+
+def words(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word in order, and where each document's words begin (one more at the end)."""
+    solid, starts = word_starts(raw, offsets)
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     return hashes(LOWER[raw], solid, starts), np.searchsorted(starts, offsets)
