@@ -99,6 +99,14 @@ def test_near_copies_match_brute_force(spark, texts):
     assert got == {i: (len(sets[i]), find(i), find(i) == i) for i in sets}
 
 
+def test_copies_without_an_id_join_their_group(spark):
+    text, other = (" ".join(f"{c}{i}" for i in range(30)) for c in "ab")
+    rows = [(None, text), (7, text), (5, text), (9, text), (None, other), (None, other)]
+    got = near_copies.copy_report(spark, _table(spark, rows)).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in got) == [
+        (0, 0, False), (0, 0, True), (0, 5, False), (5, 5, True), (7, 5, False), (9, 5, False)]
+
+
 def test_operators_on_an_empty_table(spark):
     none = _table(spark, [(1, "x")]).where("false")
     assert repeats.remove_repeats(spark, none).count() == 0

@@ -108,9 +108,9 @@ def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 def groups(spark: SparkSession, docs: DataFrame, words: int = 5, percent: int = 80) -> tuple[DataFrame, DataFrame]:
     """The documents as blocks, and per document: block, row, doc_id, n_shingles, component_id, kept.
 
-    ``component_id`` is the smallest doc_id among the documents reachable by links; ``kept``
-    marks one row of each component. Documents without words are linked with nothing. Of
-    rows with equal doc_id in a component just one is kept.
+    ``component_id`` is the smallest doc_id among the documents reachable by links, NULL only if
+    none of them has one; ``kept`` marks one row of each component. Documents without words are
+    linked with nothing. Of rows with equal doc_id in a component just one is kept.
     """
     packed = B.pack(spark, docs)
     second = max(0.0, 100 / percent - 1)
@@ -184,7 +184,7 @@ def groups(spark: SparkSession, docs: DataFrame, words: int = 5, percent: int =
     links = spread.groupBy("candidate", "one", "two").applyInArrow(compare, "a long, b long")
     tied = graph.connected_components(vertices, links)
     named = found.drop("nodes").join(tied.withColumnRenamed("v", "print"), "print", "left").withColumn("component", F.coalesce("component", "print"))
-    first = named.where("component is not null").groupBy("component").agg(F.min(F.struct("doc_id", "block", "row")).alias("first"))
+    first = named.where("component is not null").groupBy("component").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "block", "row")).alias("first"))
     result = named.join(first, "component", "left").select(
         "block", "row", "doc_id", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"),
         F.coalesce((F.col("first.block") == F.col("block")) & (F.col("first.row") == F.col("row")), F.lit(True)).alias("kept"))
@@ -192,9 +192,12 @@ def groups(spark: SparkSession, docs: DataFrame, words: int = 5, percent: int =
 
 
 def copy_report(spark: SparkSession, docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Per document: doc_id, n_shingles, component_id, and kept where that is its own doc_id."""
+    """Per document: doc_id, n_shingles, component_id, and kept where that is its own doc_id.
+
+    Of copies that all lack a doc_id, one is kept.
+    """
     found = groups(spark, docs.select("doc_id", "text"), words, percent)[1]
-    return found.select("doc_id", "n_shingles", "component_id", F.expr("doc_id <=> component_id").alias("kept"))
+    return found.select("doc_id", "n_shingles", "component_id", F.expr("if(component_id is null, kept, doc_id <=> component_id)").alias("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
