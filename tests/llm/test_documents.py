@@ -177,6 +177,15 @@ def test_personal_data_matches_plain_patterns():
     assert personal_data.masked("In 2019 it sold 123 456 789 copies") == "In 2019 it sold 123 456 789 copies"
 
 
+@pytest.mark.parametrize("after", ["", " BIC", " BANK", " SWIFT", " BANK CODE 12", " 2024", " Bic", ", BIC"])
+def test_account_numbers_end_before_the_next_word(after):
+    # published example account numbers in made-up lines
+    for number in ("ES91 2100 0418 4502 0005 1332", "ES9121000418450200051332", "PL61 1090 1014 0000 0712 1981 2874", "BE68 5390 0754 7034", "GB82 WEST 1234 5698 7654 32"):
+        assert personal_data.masked(f"To {number}{after}") == f"To [iban]{after}"
+        assert personal_data.masked(f"{number} {number}{after}") == f"[iban] [iban]{after}"
+        assert personal_data.masked(f"AB12 CDEF GHIJ {number}{after}") == f"AB12 CDEF GHIJ [iban]{after}"
+
+
 def test_packing_round_trip(spark, texts):
     from tokenizers import Tokenizer
 

@@ -21,6 +21,12 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+#: Characters of an account number, by country.
+IBAN_SIZE = {country: size for size, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 NUMBER = re.compile(r"(?<![\w+.-])\(?[0-9](?:[\x20()./-]{0,2}[0-9]){7,18}(?![\w-])")
 #: Words that make a number of this kind likelier, and how far before it they may stand.
 CONTEXT = {
@@ -58,6 +64,26 @@ def emails(text: str) -> list[tuple[int, int]]:
     return found
 
 
+def accounts(text: str) -> list[tuple[int, int]]:
+    """Account numbers with valid check digits.
+
+    Words and numbers in capitals after an account number look like more of it, so it may end at any
+    blank where it has its country's size. Without a known country, the longest valid one counts.
+    """
+    found, match = [], IBAN.search(text)
+    while match:
+        start, whole = match.span()
+        ends = [whole, *(start + i for i in range(len(match[0]) - 1, 0, -1) if match[0][i] == " ")]
+        sizes = [len(text[start:end].replace(" ", "")) for end in ends]
+        known = IBAN_SIZE.get(match[0][:2])
+        ends = [end for end, size in zip(ends, sizes, strict=True) if (size == known if known else size >= min(IBAN_SIZE.values()))]
+        end = next((e for e in [*ends, whole] if mod97(text[start:e].replace(" ", ""))), None)
+        if end:
+            found.append((start, end))
+        match = IBAN.search(text, end or start + 1)
+    return found
+
+
 def _digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
@@ -81,15 +107,14 @@ def base_spans(text: str) -> dict[str, list[tuple[int, int]]]:
 def more_spans(text: str, taken: list[tuple[int, int]]) -> list[tuple[str, int, int]]:
     """Spans whose score is high enough and that touch none of ``taken``."""
     found = []
-    proposed = [("iban", m) for m in IBAN.finditer(text)] + [("number", m) for m in NUMBER.finditer(text)]
+    proposed = [("iban", *span) for span in accounts(text)] + [("number", *m.span()) for m in NUMBER.finditer(text)]
     taken = sorted(taken)
-    for kind, m in proposed:
-        start, end = m.span()
+    for kind, start, end in proposed:
         if any(a < end and start < b for a, b in taken):
             continue
-        before, digits = text[max(0, start - REACH) : start], _digits(m[0])
+        before, digits = text[max(0, start - REACH) : start], _digits(text[start:end])
         if kind == "iban":
-            score = PATTERN_SCORE + CHECK_SCORE * mod97(m[0].replace(" ", ""))
+            score = PATTERN_SCORE + CHECK_SCORE
         elif len(digits) >= 13:
             kind, score = "card", PATTERN_SCORE + (CHECK_SCORE if luhn(digits) else -1) + CONTEXT_SCORE * bool(CONTEXT["card"].search(before)) - 0.2
         else:
