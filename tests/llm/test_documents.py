@@ -107,6 +107,21 @@ def test_copies_without_an_id_join_their_group(spark):
         (0, 0, False), (0, 0, True), (0, 5, False), (5, 5, True), (7, 5, False), (9, 5, False)]
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_pairs_at_the_threshold_meet(percent):
+    # pairs that share fewer signature tokens than usual are drawn more often and weigh less
+    size, trees, depth = near_copies.plan(percent)
+    rng, n, share, drawn = np.random.default_rng(1), 20_000, percent / 100, percent / 100 - 0.09
+    one, other = rng.integers(0, 1 << 32, (2, n, size), dtype=np.uint32)
+    same = rng.random((n, size)) < drawn
+    equal = same.sum(axis=1)
+    weight = (share / drawn) ** equal * ((1 - share) / (1 - drawn)) ** (size - equal)
+    found = [near_copies.paths(s, 100 / percent - 1, trees, depth) for s in (one, np.where(same, one, other))]
+    met = np.zeros(n, bool)
+    met[found[0][0][np.isin(found[0][1], found[1][1])]] = True
+    assert weight[~met].sum() / n < 1 / 25_000
+
+
 def test_operators_on_an_empty_table(spark):
     none = _table(spark, [(1, "x")]).where("false")
     assert repeats.remove_repeats(spark, none).count() == 0

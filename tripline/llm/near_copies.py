@@ -1,10 +1,12 @@
 """Groups of near copies: documents whose word shingles overlap by a given share at least.
 
 Candidates come from chosen paths. Every set of shingles has a signature of minimum hashes.
-From the root of each of ``TREES`` trees a document follows one randomly chosen signature
+From the root of each of some trees a document follows one randomly chosen signature
 token per node, and a second one in a share of nodes that makes up for what a pair at the
-threshold loses by differing tokens. Documents that meet in a node ``DEPTH`` tokens deep are candidates.
-A pair at the threshold misses all trees about once in 50,000.
+threshold loses by differing tokens. Documents that meet in a node at full depth are candidates.
+All trees read one signature, so a pair that shares few of its tokens can miss them all. ``plan``
+counts that in and takes as many trees as a pair at the threshold needs to be missed at most
+once in 50,000.
 
 Documents that share nodes, directly or through others, form a candidate group, and each
 group is compared exhaustively on the full sets: every member with all members it isn't yet
@@ -14,6 +16,7 @@ sets count as one throughout, and tasks return the links of a spanning forest, n
 
 from __future__ import annotations
 
+import math
 import uuid
 
 import numpy as np
@@ -26,10 +29,15 @@ from tripline.llm import tokens
 from tripline.operators import graph
 from tripline.sources.tables import ensure_checkpoint_dir
 
-SIGNATURE, TREES, DEPTH = 128, 14, 6
+#: Share of pairs at the threshold that may be missed.
+MISSED = 1 / 50_000
+#: Signature sizes to choose from, the greatest depth, and the most nodes a document may reach.
+SIGNATURES, DEPTH, NODES = (128, 256, 512), 6, 512
+#: Signature tokens that weigh as much as one more node of a document, which is stored and shuffled.
+NODE_WEIGHT = 20
 GROUP = 2000
 SLICE = 1 << 20
-_SEEDS = np.random.default_rng(5).integers(1, 1 << 32, SIGNATURE, dtype=np.uint32) | np.uint32(1)
+_SEEDS = np.random.default_rng(5).integers(1, 1 << 32, max(SIGNATURES), dtype=np.uint32) | np.uint32(1)
 FOUND = "block long, row int, doc_id long, n_shingles long, print long, nodes array<long>"
 
 
@@ -57,27 +65,51 @@ def shingles(raw: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarra
     return value[first], np.concatenate(([0], np.cumsum(np.bincount(doc[first], minlength=len(count)))))
 
 
-def signatures(value: np.ndarray, begin: np.ndarray) -> np.ndarray:
-    """Minimum hashes of each set that isn't empty, one row each."""
+def missed(percent: int, size: int, trees: int, depth: int) -> float:
+    """Share of the pairs with this overlap that meet in no tree, over all signatures of ``size`` tokens."""
+    share, second = percent / 100, min(1.0, 100 / percent - 1)
+    equal = np.arange(size + 1)
+    chance = np.array([math.comb(size, k) * share**k * (1 - share) ** (size - k) for k in range(size + 1)])
+    one, both, meets = equal / size, equal * (equal - 1) / (size * (size - 1)), np.ones(size + 1)
+    for _ in range(depth):
+        meets = (1 - second) * one * meets + second * (2 * one * meets - both * meets**2)
+    return float(chance @ (1 - meets) ** trees)
+
+
+def plan(percent: int) -> tuple[int, int, int]:
+    """Signature size, trees and depth that miss at most ``MISSED`` of the pairs at the threshold."""
+    for depth in range(DEPTH, 0, -1):
+        per_tree, fits = min(2.0, 100 / percent) ** depth, []
+        for size in SIGNATURES:
+            trees = next((t for t in range(1, int(NODES / per_tree) + 1) if missed(percent, size, t, depth) <= MISSED), None)
+            if trees:
+                fits.append((size + NODE_WEIGHT * trees * per_tree, size, trees))
+        if fits:
+            return *min(fits)[1:], depth
+    raise ValueError(f"an overlap of {percent} % is too low to find")
+
+
+def signatures(value: np.ndarray, begin: np.ndarray, size: int) -> np.ndarray:
+    """``size`` minimum hashes of each set that isn't empty, one row each."""
     low = (value >> np.uint64(32)).astype(np.uint32)
-    out = np.empty((len(begin) - 1, SIGNATURE), np.uint32)
-    for i, seed in enumerate(_SEEDS):
+    out = np.empty((len(begin) - 1, size), np.uint32)
+    for i, seed in enumerate(_SEEDS[:size]):
         mixed = (low ^ (low >> np.uint32(15))) * seed
         mixed = (mixed ^ (mixed >> np.uint32(13))) * np.uint32(0x85EBCA6B)
         out[:, i] = np.minimum.reduceat(mixed, begin[:-1])
     return out
 
 
-def paths(signature: np.ndarray, second: float) -> tuple[np.ndarray, np.ndarray]:
+def paths(signature: np.ndarray, second: float, trees: int, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows (set, node) of the nodes each set reaches at full depth."""
-    n = len(signature)
-    own, node = np.tile(np.arange(n), TREES), np.repeat(tokens.mixed(np.arange(1, TREES + 1).astype(np.uint64) * B.MIX), n)
-    for _ in range(DEPTH):
+    n, size = signature.shape
+    own, node = np.tile(np.arange(n), trees), np.repeat(tokens.mixed(np.arange(1, trees + 1).astype(np.uint64) * B.MIX), n)
+    for _ in range(depth):
         pick = tokens.mixed(node + np.uint64(1))
         fork = np.flatnonzero((pick >> np.uint64(40)).astype(np.float64) < second * 2**24)
         own, node = np.concatenate((own, own[fork])), np.concatenate((node, node[fork]))
-        one = (pick & np.uint64(0xFFFF)).astype(np.int64) % SIGNATURE
-        two = (one[fork] + 1 + ((pick[fork] >> np.uint64(16)) & np.uint64(0xFFFF)).astype(np.int64) % (SIGNATURE - 1)) % SIGNATURE
+        one = (pick & np.uint64(0xFFFF)).astype(np.int64) % size
+        two = (one[fork] + 1 + ((pick[fork] >> np.uint64(16)) & np.uint64(0xFFFF)).astype(np.int64) % (size - 1)) % size
         token = np.concatenate((one, two))
         node = tokens.mixed(node ^ (signature[own, token].astype(np.uint64) | (token.astype(np.uint64) << np.uint64(32))) * B.MIX)
     return own, node
@@ -114,6 +146,7 @@ def groups(spark: SparkSession, docs: DataFrame, words: int = 5, percent: int =
     """
     packed = B.pack(spark, docs)
     second = max(0.0, 100 / percent - 1)
+    size, trees, depth = plan(percent)
 
     def sets_of(table):
         raw, offsets = B.text_bytes(table.column("text"))
@@ -129,7 +162,7 @@ def groups(spark: SparkSession, docs: DataFrame, words: int = 5, percent: int =
             if len(some):
                 starts = begin[:-1][some]
                 prints[some] = tokens.mixed(np.add.reduceat(tokens.mixed(value), starts)).view(np.int64)
-                own, node = paths(signatures(value, np.append(starts, len(value))), second)
+                own, node = paths(signatures(value, np.append(starts, len(value)), size), second, trees, depth)
                 order = np.argsort(own, kind="stable")
                 nodes = node[order].view(np.int64)
                 per = np.zeros(len(count), np.int64)
