@@ -201,6 +201,20 @@ def test_account_numbers_end_before_the_next_word(after):
         assert personal_data.masked(f"AB12 CDEF GHIJ {number}{after}") == f"AB12 CDEF GHIJ [iban]{after}"
 
 
+def test_pieces_are_cut_only_where_none_has_room():
+    rng = random.Random(2)
+    for _ in range(30):
+        sizes = [rng.choice((rng.randrange(1, 12), rng.randrange(1, 300))) for _ in range(3000)]
+        room, left = dict(enumerate(packing.capacities(sum(s % 256 for s in sizes), 256))), [s % 256 for s in sizes]
+        whole = sum(s // 256 for s in sizes)
+        for doc, _, length, sequence, _ in packing.assign(sizes, 256):
+            if sequence >= whole:
+                assert length == left[doc] or max(room.values()) < left[doc]
+                room[sequence - whole] -= length
+                left[doc] -= length
+        assert not any(left) and not any(room.values())
+
+
 def test_packing_round_trip(spark, texts):
     from tokenizers import Tokenizer
 

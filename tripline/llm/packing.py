@@ -30,8 +30,6 @@ SLICE = 1 << 20
 AT_ONCE = 4096
 #: A piece's length at which its quadratic attention cost equals its linear cost.
 QUADRATIC = 4096
-#: Sequences of low cost that are tried before a piece is cut.
-TRIES = 16
 #: Marks that often follow a word and never form a token with its letters.
 MARKS = ".,;:!?*$%&#|"
 _MARK, _PLAIN = (np.isin(np.arange(256), list(map(ord, c))) for c in (MARKS, string.ascii_letters + string.digits))
@@ -143,25 +141,26 @@ def assign(sizes: list[int], capacity: int) -> list[tuple[int, int, int, int, in
         if size % capacity:
             rest.append((size % capacity, doc, size - size % capacity))
     room = capacities(sum(r[0] for r in rest), capacity)
-    full, heap = room[:], [(0.0, s) for s in range(len(room))]
-    for size, doc, start in sorted(rest, key=lambda r: (-r[0], r[1])):
-        while size:
-            tried = []
-            while heap and len(tried) < TRIES:
-                tried.append(heapq.heappop(heap))
-                if room[tried[-1][1]] >= size:
-                    break
-            # the last one tried has room for all, or else the roomiest takes what it can
-            cost, s = tried[-1] if room[tried[-1][1]] >= size else max(tried, key=lambda t: room[t[1]])
-            length = min(size, room[s])
-            pieces.append((doc, start, length, sequence + s, full[s] - room[s]))
-            room[s] -= length
-            for other in tried:
-                if other[1] != s:
-                    heapq.heappush(heap, other)
-            if room[s]:
-                heapq.heappush(heap, (cost + length + length * length / QUADRATIC, s))
-            size, start = size - length, start + length
+    # sequences by cost, and those without room for the present piece by room; pieces only get shorter
+    full, ready, waiting = room[:], [(0.0, s) for s in range(len(room))], []
+    todo = sorted((-size, doc, start) for size, doc, start in rest)
+    while todo:
+        size, doc, start = heapq.heappop(todo)
+        size = -size
+        while waiting and -waiting[0][0] >= size:
+            heapq.heappush(ready, heapq.heappop(waiting)[1:])
+        while ready and room[ready[0][1]] < size:
+            cost, s = heapq.heappop(ready)
+            heapq.heappush(waiting, (-room[s], cost, s))
+        # if none has room for all, the roomiest takes what it can
+        cost, s = heapq.heappop(ready) if ready else heapq.heappop(waiting)[1:]
+        length = min(size, room[s])
+        pieces.append((doc, start, length, sequence + s, full[s] - room[s]))
+        room[s] -= length
+        if room[s]:
+            heapq.heappush(ready, (cost + length + length * length / QUADRATIC, s))
+        if length < size:
+            heapq.heappush(todo, (length - size, doc, start + length))
     return pieces
 
 
