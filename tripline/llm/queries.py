@@ -13,7 +13,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripline.llm import context_tree, near_copies, packing, personal_data, pieces, quality, repeats, token_counts, vectors
+from tripline.llm import (
+    collocations,
+    context_tree,
+    near_copies,
+    packing,
+    personal_data,
+    pieces,
+    quality,
+    ranked_search,
+    repeats,
+    sharding,
+    token_counts,
+    vectors,
+)
 from tripline.sources.tables import shared_root
 
 GOOD = 0.7
@@ -90,3 +103,23 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document stands in training sequences of 2,048 tokens."""
     return packing.pack_sequences(_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"), 2048)
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and slot of every document after a uniform shuffle into sixteen shards of equal row count."""
+    path = f"{shared_root(spark)}/shuffled-{uuid.uuid4().hex}"
+    sharding.write_shuffled(_table(spark, data_dir, "documents"), path)
+    text = F.coalesce("row.text", F.lit(""))
+    return sharding.read_shards(spark, path, 16).select(
+        "row.doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of two or three words in each language whose words belong together most."""
+    return collocations.top_collocations(spark, _table(spark, data_dir, "documents"), 2000)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return ranked_search.search(spark, _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), 50)

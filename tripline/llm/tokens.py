@@ -7,6 +7,7 @@ carriage return. A-Z count as a-z.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 from tripline.llm.blocks import MIX
 
@@ -36,9 +37,9 @@ def hashes(raw: np.ndarray, solid: np.ndarray, starts: np.ndarray) -> np.ndarray
     return mixed(np.add.reduceat(value, starts))
 
 
-def word_starts(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which bytes belong to words, and where each word starts."""
-    solid = ~SPACE[raw]
+def word_starts(raw: np.ndarray, offsets: np.ndarray, gap: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Which bytes belong to words, and where each word starts; ``gap`` marks the bytes between words."""
+    solid = ~gap[raw]
     begins = solid.copy()
     begins[1:] &= ~solid[:-1]
     starts_of_docs = offsets[:-1][np.diff(offsets) > 0]
@@ -52,3 +53,9 @@ def words(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     return hashes(LOWER[raw], solid, starts), np.searchsorted(starts, offsets)
+
+
+def strings(raw: np.ndarray, solid: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The word that begins at each start, as text."""
+    ends = np.append(np.cumsum(solid, dtype=np.int64)[starts] - 1, np.count_nonzero(solid)) if len(starts) else np.zeros(1, np.int64)
+    return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(ends), pa.py_buffer(raw[solid]))
