@@ -27,7 +27,7 @@ from tripline.sources.tables import ensure_checkpoint_dir
 #: One in so many word pairs begins a chunk.
 CHUNK_WORDS = 32
 #: Bytes of chunks whose phrases a task folds before it sends them, and of texts for each cell.
-FOLD_BYTES = 12 << 20
+FOLD_BYTES = 8 << 20
 CELL_BYTES = 12 << 20
 BREAK = np.zeros(256, bool)
 BREAK[[*b".,;:!?\n\x0b\x0c\r"]] = True
@@ -44,25 +44,30 @@ def chunks(docs: DataFrame, words: int, text: str = "text", lang: str = "lang")
     ``owned`` words begin phrases of this chunk; those behind them belong to the next.
     """
 
+    def parse(batch):
+        raw, offsets = blocks.text_bytes(batch.column("text"))
+        raw = tokens.LOWER[raw]
+        solid, starts = tokens.word_starts(raw, offsets, GAP)
+        if not len(starts):
+            return
+        data, value = raw.tobytes(), tokens.hashes(raw, solid, starts)
+        doc = np.searchsorted(offsets, starts, "right") - 1
+        first = np.append(True, doc[1:] != doc[:-1])
+        begins = np.flatnonzero(first | (tokens.mixed(value + np.append(value[1:], value[-1:]) * blocks.MIX) % np.uint64(CHUNK_WORDS) == 0))
+        ends = np.append(begins[1:], len(starts))
+        stop = np.append(np.flatnonzero(first)[1:], len(starts))[np.cumsum(first)[begins] - 1]
+        # the text of a chunk ends where the first word that it doesn't reach begins
+        reach = np.minimum(ends + words - 1, stop)
+        edge = np.where(reach == stop, offsets[doc[begins] + 1], np.append(starts, len(raw))[reach])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("lang").take(pa.array(doc[begins])), pa.array([data[a:b] for a, b in zip(starts[begins].tolist(), edge.tolist(), strict=True)], pa.binary()).cast(pa.string()), pa.array(ends - begins)],
+            ["lang", "chunk", "owned"])
+
     def run(batches):
         for batch in batches:
-            raw, offsets = blocks.text_bytes(batch.column("text"))
-            raw = tokens.LOWER[raw]
-            solid, starts = tokens.word_starts(raw, offsets, GAP)
-            if not len(starts):
-                continue
-            data, value = raw.tobytes(), tokens.hashes(raw, solid, starts)
-            doc = np.searchsorted(offsets, starts, "right") - 1
-            first = np.append(True, doc[1:] != doc[:-1])
-            begins = np.flatnonzero(first | (tokens.mixed(value + np.append(value[1:], value[-1:]) * blocks.MIX) % np.uint64(CHUNK_WORDS) == 0))
-            ends = np.append(begins[1:], len(starts))
-            stop = np.append(np.flatnonzero(first)[1:], len(starts))[np.cumsum(first)[begins] - 1]
-            # the text of a chunk ends where the first word that it doesn't reach begins
-            reach = np.minimum(ends + words - 1, stop)
-            edge = np.where(reach == stop, offsets[doc[begins] + 1], np.append(starts, len(raw))[reach])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("lang").take(pa.array(doc[begins])), pa.array([data[a:b] for a, b in zip(starts[begins].tolist(), edge.tolist(), strict=True)], pa.binary()).cast(pa.string()), pa.array(ends - begins)],
-                ["lang", "chunk", "owned"])
+            _, sizes = blocks.text_bytes(batch.column("text"))
+            for low, high in blocks.slices(sizes, blocks.BLOCK_BYTES // 4):
+                yield from parse(batch.slice(low, high - low))
 
     parsed = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).alias("text")).mapInArrow(run, "lang string, chunk string, owned long")
     return parsed.groupBy("lang", "chunk", "owned").agg(F.count(F.lit(1)).alias("copies"))
