@@ -24,7 +24,7 @@ from pyspark.sql.window import Window
 
 from tripline.llm.tokens import mixed
 
-BUCKET_BYTES = 64 << 20
+BUCKET_BYTES = 32 << 20
 #: Most buckets whose row counts (a few bytes each) are sent to all tasks at once.
 BROADCAST_BUCKETS = 1 << 20
 
