@@ -59,7 +59,8 @@ def test_late_file_replaces_its_days(spark, trips, period):
     per_day = {r.dt_refe: r.qt_corr for r in gold.collect()}
     assert per_day["2019-01-16"] == 2 and per_day["2019-01-14"] == 1 and len(per_day) == 30
     assert _gold_rows(gold) == _gold_rows(layers.daily_summary(refresh.final_silver(inp)))
-    # bronze holds only the last step's rows; a re-run changes nothing
+    # bronze holds only the latest delivery; a re-run changes nothing
+    assert {r.delivery_id for r in layers.read_bronze(spark, lay.as_layers()).collect()} == {4}
     before = _gold_rows(gold)
     assert _gold_rows(refresh.refresh(spark, inp, lay, period=period)) == before
 
@@ -98,12 +99,12 @@ def test_restart_repairs_a_write_cut_short(spark, trips):
 
     def stop(stage, step):
         if stage == "silver" and step == "2019-02-01":
-            shutil.rmtree(f"{lay.silver.path}/dt_refe=2019-01-16/logbook=AAA1")
+            shutil.rmtree(f"{lay.silver.path}/logbook=AAA1/dt_refe=2019-01-16")
             raise Stop(step)
 
     with pytest.raises(Stop):
-        refresh.refresh(spark, inp, lay, stop=stop)
-    gold = refresh.refresh(spark, inp, lay)
+        refresh.refresh(spark, inp, lay, period="month", stop=stop)
+    gold = refresh.refresh(spark, inp, lay, period="month")
     final = refresh.final_silver(inp)
     assert _gold_rows(gold) == _gold_rows(layers.daily_summary(final))
     columns = ["dt_refe", "logbook", "delivery_id", "distancia"]

@@ -83,14 +83,14 @@ def whole_input(spark: SparkSession, data_dir: str) -> refresh.RefreshInput:
     )
 
 
-def delivery_refresh(spark: SparkSession, data_dir: str, period: str = "month") -> DataFrame:
+def delivery_refresh(spark: SparkSession, data_dir: str, period: str = "all") -> DataFrame:
     """Gold after applying every parsed delivery in arrival order, a later file replacing
     the (logbook, day) pairs it holds."""
     lay = refresh.RefreshLayers.in_workspace(tables.new_workspace(spark))
     return refresh.refresh(spark, _rows_input(spark, data_dir), lay, period=period)
 
 
-def full_refresh(spark: SparkSession, data_dir: str, period: str = "month") -> DataFrame:
+def full_refresh(spark: SparkSession, data_dir: str, period: str = "all") -> DataFrame:
     """Gold after applying every delivery, parsed rows and raw files alike; files missing a
     required column are rejected and the run goes on."""
     lay = refresh.RefreshLayers.in_workspace(tables.new_workspace(spark))

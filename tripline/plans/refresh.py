@@ -8,19 +8,22 @@ Applying N deliveries one at a time would run N sets of Spark jobs. Because a de
 replaces a pair outright, the final content of a pair after any sequence of deliveries is
 the clean rows of the *last* delivery in that sequence that holds the pair. So the refresh
 applies deliveries in steps (all pending deliveries that arrived in one calendar period,
-in period order) and, inside a step, keeps for each pair only the rows of its latest
+in period order, or all at once) and, inside a step, keeps for each pair only the rows of its latest
 delivery: one aggregation (latest delivery per pair, folded map-side) and one semi-join.
 The result equals the one-at-a-time application for any step size; ``period='delivery'``
 gives one delivery per step.
 
 Each step runs four stages and records them durably:
 
-1. bronze   - the step's raw rows fully replace the bronze table;
+1. bronze   - the rows of the step's latest delivery fully replace the bronze table;
 2. silver   - the step's winning rows replace their (day, logbook) partitions;
 3. gold     - the touched days are summarized from all of silver and replace their gold rows;
 4. journal  - the step's deliveries are appended to the journal table as applied.
 
-The pending deliveries' rows are first stored once, by step, so each step reads only its own.
+The pending deliveries' rows are first stored once, by step, so each step reads only its own;
+that copy is removed when the run ends. By default one step takes all pending deliveries, so
+each vehicle-day is written once and each gold day is computed once, however many deliveries
+wait. Shorter periods lose less work when a run over a long backlog is cut short.
 
 A restart skips journaled deliveries and re-runs every other one. A step writes no partition
 but those its own rows fill, so wherever a run is cut short, even in the middle of a write,
@@ -32,7 +35,6 @@ change nothing.
 from __future__ import annotations
 
 import logging
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -46,7 +48,7 @@ from tripline.sources import tables
 
 log = logging.getLogger(__name__)
 
-PAIR = ("dt_refe", "logbook")
+PAIR = ("logbook", "dt_refe")
 PERIODS = ("delivery", "day", "week", "month", "year", "all")
 StopHook = Callable[[str, str], None]
 
@@ -103,14 +105,16 @@ def latest_per_pair(clean_rows: DataFrame) -> DataFrame:
 def final_silver(inp: RefreshInput) -> DataFrame:
     """Silver after all deliveries are applied, with the logbook, computed in one pass
     (no stored tables): the set-based form of the refresh rule."""
-    raw = _raw_rows(inp, inp.manifest)[0]
-    cleaned = clean.to_silver(raw).join(
-        inp.manifest.select("delivery_id", "logbook", "delivered_at"), "delivery_id", "inner"
-    )
-    return latest_per_pair(cleaned).drop("delivered_at")
+    return latest_per_pair(clean_rows(inp, raw_rows(inp, inp.manifest)[0])).drop("delivered_at")
+
 
+def clean_rows(inp: RefreshInput, raw: DataFrame) -> DataFrame:
+    """Silver rows of ``raw`` with the logbook and arrival time of the delivery they came in."""
+    arrivals = inp.manifest.select("delivery_id", "logbook", "delivered_at")
+    return clean.to_silver(raw).join(arrivals, "delivery_id", "inner")
 
-def _raw_rows(inp: RefreshInput, step: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+
+def raw_rows(inp: RefreshInput, step: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """Raw rows of the deliveries in ``step`` and, for text deliveries, the rejected files."""
     parts = []
     rejected = None
@@ -148,7 +152,7 @@ def refresh(
     spark: SparkSession,
     inp: RefreshInput,
     lay: RefreshLayers,
-    period: str = "month",
+    period: str = "all",
     stop: StopHook | None = None,
 ) -> DataFrame:
     """Apply every delivery not yet journaled, in arrival order; returns the gold table.
@@ -167,50 +171,54 @@ def refresh(
     # One row per step (a calendar period): the driver loops over periods, never over data.
     steps = [r["_step"] for r in pending.select("_step").distinct().orderBy("_step").collect()]
     if steps:
-        staged, rejected = _staged(spark, inp, pending)
-        for step_key in steps:
-            own = F.col("_step") == step_key
-            _apply_step(spark, staged.where(own).drop("_step"), rejected, lay, pending.where(own).drop("_step"), step_key, stop)
+        with tables.scratch_folder(spark, "refresh") as scratch:
+            staged, rejected = _staged(inp, pending, scratch)
+            for step_key in steps:
+                own = F.col("_step") == step_key
+                _apply_step(spark, inp, staged.where(own).drop("_step"), rejected, lay, pending.where(own).drop("_step"), step_key, scratch, stop)
     return layers.read_gold(spark, lay.as_layers())
 
 
-def _staged(spark: SparkSession, inp: RefreshInput, pending: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+def _staged(inp: RefreshInput, pending: DataFrame, scratch: str) -> tuple[DataFrame, DataFrame | None]:
     """Raw rows of all pending deliveries, stored by step, and the rejected files."""
-    raw, rejected = _raw_rows(inp, pending)
-    path = f"{tables.shared_root(spark)}/staged-{uuid.uuid4().hex}"
+    spark = pending.sparkSession
+    raw, rejected = raw_rows(inp, pending)
     with_step = raw.join(pending.select("delivery_id", "_step"), "delivery_id")
-    with_step.hint("rebalance", "_step").write.partitionBy("_step").parquet(path)
+    with_step.hint("rebalance", "_step").write.partitionBy("_step").parquet(f"{scratch}/raw")
     if rejected is not None:
-        rejected.write.parquet(f"{path}-rejected")
-        rejected = spark.read.schema(rejected.schema).parquet(f"{path}-rejected")
-    return spark.read.schema(with_step.schema).parquet(path), rejected
+        rejected.write.parquet(f"{scratch}/rejected")
+        rejected = spark.read.schema(rejected.schema).parquet(f"{scratch}/rejected")
+    return spark.read.schema(with_step.schema).parquet(f"{scratch}/raw"), rejected
 
 
 def _apply_step(
     spark: SparkSession,
+    inp: RefreshInput,
     raw: DataFrame,
     rejected: DataFrame | None,
     lay: RefreshLayers,
     step: DataFrame,
     step_key: str,
+    scratch: str,
     stop: StopHook | None,
 ) -> None:
     lay3 = lay.as_layers()
 
-    # 1. bronze: the step's raw rows replace the table.
-    tables.write_table(raw, lay.bronze.name, lay.bronze.path, "overwrite")
+    # 1. bronze: the rows of the latest delivery that was not rejected replace the table.
+    accepted = step if rejected is None else step.join(rejected, "delivery_id", "left_anti")
+    latest = accepted.orderBy(F.desc("delivered_at"), F.desc("delivery_id")).select("delivery_id").limit(1)
+    tables.write_table(raw.join(latest, "delivery_id", "left_semi"), lay.bronze.name, lay.bronze.path, "overwrite")
     if stop:
         stop("bronze", step_key)
 
-    # 2. silver: winning rows of each touched (day, logbook) pair replace that pair.
-    bronze = layers.read_bronze(spark, lay3)
-    arrivals = step.select("delivery_id", "logbook", "delivered_at")
-    cleaned = clean.to_silver(bronze).join(arrivals, "delivery_id", "inner")
-    # The winning rows feed the touched days and the silver write; they are checkpointed once.
-    tables.ensure_checkpoint_dir(spark)
-    winners = latest_per_pair(cleaned).drop("delivered_at").checkpoint()
+    # 2. silver: winning rows of each touched (logbook, day) pair replace that pair. They feed
+    # the touched days too, so they are stored once.
+    winners = latest_per_pair(clean_rows(inp, raw)).drop("delivered_at")
+    path = f"{scratch}/silver-{step_key.replace(':', '').replace('/', '-').replace(' ', '-')}"
+    winners.write.parquet(path)
+    winners = spark.read.schema(winners.schema).parquet(path)
     # The touched days are one value per calendar day, so they are collected and used as a
-    # literal filter that prunes the day partitions read below.
+    # literal filter that prunes the partitions read below.
     days = sorted(r["dt_refe"] for r in winners.select("dt_refe").distinct().collect())
     tables.replace_partitions(spark, winners, lay.silver.name, lay.silver.path, lay.silver.partition_by)
     if stop:

@@ -78,6 +78,18 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder under the shared root for a job's own intermediate data, removed when the
+    job ends or fails."""
+    path = f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+    try:
+        yield path
+    finally:
+        made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(made, True)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` write under ``spark.checkpoint.dir`` if it does not yet."""
     if spark.sparkContext.getCheckpointDir() is None:
@@ -224,6 +236,32 @@ def replace_partitions(
         aligned.write.insertInto(name, overwrite=True)
 
 
+def append_rows(spark: SparkSession, df: DataFrame, name: str) -> None:
+    """Add the rows of ``df`` to table ``name`` beside those already there, in whatever
+    partitions they fall. Columns new to the table are added to it first."""
+    add_new_columns(spark, name, df)
+    with session_conf(df.sparkSession, PARTITIONED_WRITE_CONF):
+        _align_to_table(spark, name, df).write.insertInto(name)
+
+
+def _literal(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def drop_partitions(spark: SparkSession, name: str, column: str, values: Sequence[str]) -> None:
+    """Remove every row whose first partition column ``column`` has one of ``values``, and the
+    files that hold them. Values that don't occur change nothing."""
+    table = spark.table(name)
+    parts = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+    if parts[:1] != [column]:
+        raise ValueError(f"{column} is not the first partition column of {name}")
+    none = spark.createDataFrame([], table.drop(column).schema)
+    with session_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
+        for value in values:
+            spec = ", ".join([f"`{column}` = {_literal(value)}", *(f"`{c}`" for c in parts[1:])])
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) SELECT * FROM {{none}}", none=none)
+
+
 def touched_partitions(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """The partition key tuples a batch will replace (NULL counts as a value)."""
     return df.select(*partition_by).distinct()
