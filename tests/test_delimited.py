@@ -106,3 +106,21 @@ def test_ingest_stores_rejected_files_and_new_columns(spark):
     assert [tuple(r) for r in stored] == [(1, "8.5", None), (2, "3", "Rui")]
     layers.silver_clean(spark, lay)
     assert layers.read_silver(spark, lay).where("motorista = 'Rui'").count() == 1
+
+
+def test_rejected_files_are_loaded_with_their_own_columns(spark):
+    lay = layers.Layers.in_workspace(tables.new_workspace(spark, "t"))
+    # made-up files beside the others: one has no category, one brings a column of its own
+    more = [(105, 1, "data_inicio;distancia"), (105, 2, "01-01-2019 10:00;5"), (106, 1, "CATEGORIA;Data_Inicio;placa"), (106, 2, "Negocio;;P1"), (106, 3, "Negocio;;P1")]
+    lines = _lines_df(spark).union(spark.createDataFrame(more, "delivery_id long, line_no int, line string"))
+    layers.ingest_lines(spark, lines, lay)
+    before = sorted(map(str, layers.read_bronze(spark, lay).select("delivery_id", *labels.TEXT_COLUMNS).collect()))
+    for _ in range(2):
+        out = layers.ingest_rejected(spark, lines, lay, ["data_inicio", "categoria"])
+        assert [(r.delivery_id, r.missing) for r in out.collect()] == [(105, ["categoria"])]
+        bronze = spark.table(lay.bronze.name)
+        old, new = bronze.where("delivery_id < 104"), bronze.where("delivery_id >= 104")
+        assert sorted(map(str, old.select("delivery_id", *labels.TEXT_COLUMNS).collect())) == before
+        assert old.where("placa is not null or distancia_km is not null").count() == 0
+        got = sorted((r.delivery_id, r.categoria, r.distancia, r.distancia_km, r.placa, r.data_inicio) for r in new.collect())
+        assert got == [(104, "Negocio", None, "4", None, "04-01-2019 08:00"), (106, "Negocio", None, None, "P1", None), (106, "Negocio", None, None, "P1", None)]

@@ -43,6 +43,15 @@ def lowercase_values(*columns: str) -> Transform:
     return apply
 
 
+def trim_values(*columns: str) -> Transform:
+    """Transform removing blanks (U+0020) at both ends of ``columns``."""
+
+    def apply(df: DataFrame) -> DataFrame:
+        return df.withColumns({c: F.trim(c) for c in columns})
+
+    return apply
+
+
 def transform_chain(df: DataFrame, transforms: Iterable[Transform]) -> DataFrame:
     """Apply ``transforms`` in order."""
     return reduce(lambda acc, t: acc.transform(t), transforms, df)

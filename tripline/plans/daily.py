@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tripline.functions.measures import summarize
-from tripline.operators import explore
+from tripline.operators import clean, explore
 from tripline.plans import inputs, layers
 from tripline.sources import tables
 
@@ -134,6 +134,18 @@ FROM ({GOLD_DAILY_SUMMARY_SQL}) a JOIN ({GOLD_DAILY_SUMMARY_SQL}) b
   ON CAST(b.dt_refe AS DATE) BETWEEN CAST(a.dt_refe AS DATE) - INTERVAL 6 DAY AND CAST(a.dt_refe AS DATE)
 GROUP BY a.dt_refe
 """
+CUSTOM_RULES_REFRESH_SQL = f"""
+SELECT dt_refe, qt_corr,
+  CAST(neg AS INT) AS qt_corr_neg, CAST(pess AS INT) AS qt_corr_pess, vl_max_dist, vl_min_dist, vl_avg_dist,
+  CAST(reuni AS INT) AS qt_corr_reuni, CAST(stated - reuni AS INT) AS qt_corr_nao_reuni
+FROM ({GOLD_DAILY_SUMMARY_SQL}) g JOIN (
+  SELECT dt_refe,
+    count(*) FILTER (WHERE trim(categoria, ' ') IN ('negocio', 'neg' || chr(243) || 'cio')) AS neg,
+    count(*) FILTER (WHERE trim(categoria, ' ') = 'pessoal') AS pess,
+    count(*) FILTER (WHERE trim(proposito, ' ') IN ('reuniao', 'reuni' || chr(227) || 'o', 'reunia' || chr(771) || 'o')) AS reuni,
+    count(proposito) AS stated
+  FROM ({SILVER_TRIPS_SQL}) s GROUP BY dt_refe) c USING (dt_refe)
+"""
 GOLD_CONSISTENCY_CHECK_SQL = """
 SELECT * FROM (VALUES (1, 0::BIGINT), (2, 0::BIGINT), (3, 0::BIGINT), (4, 0::BIGINT), (5, 0::BIGINT), (6, 0::BIGINT)) t(law, violations)
 """
@@ -162,6 +174,24 @@ def gold_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.read_gold(spark, lay)
 
 
+def custom_rules_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    transforms: tuple[clean.Transform, ...] = (clean.trim_values("categoria", "proposito"),),
+    business: tuple[str, ...] = ("negocio", "neg\u00f3cio"),
+    personal: tuple[str, ...] = ("pessoal",),
+    meeting: tuple[str, ...] = ("reuniao", "reuni\u00e3o", "reunia\u0303o"),
+) -> DataFrame:
+    """The stored gold table under rules of the user's own: ``transforms`` run after the standard
+    ones and shape the stored labels, and the label lists set what counts. The defaults also
+    count labels with outer blanks, with or without accents, in either Unicode form."""
+    lay = layers.Layers.in_workspace(tables.new_workspace(spark))
+    layers.ingest_rows(spark, inputs.trip_log(spark, data_dir), lay)
+    layers.silver_clean(spark, lay, transforms=[*clean.silver_transforms(), *transforms])
+    layers.gold_from_silver(spark, lay, business=business, personal=personal, meeting=meeting)
+    return layers.read_gold(spark, lay)
+
+
 def daily_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold rows computed lazily from silver (same values as the stored table)."""
     return layers.daily_summary(inputs.silver_trips(spark, data_dir))

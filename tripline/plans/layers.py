@@ -76,22 +76,22 @@ class BronzeResult:
 # Bronze
 # ---------------------------------------------------------------------------------------
 
-def delivered_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def delivered_records(lines: DataFrame, required: Sequence[str] = labels.REQUIRED_COLUMNS) -> tuple[DataFrame, DataFrame]:
     """Parse delivered lines into bronze records and a report of rejected files.
 
     Returns ``(records, rejected)``: records of files whose lower-cased header holds every
-    required column, as delivery_id plus the eight text columns and any other named column
+    ``required`` column, as delivery_id plus the eight text columns and any other named column
     that those files hold; and one row per other file with the ``missing`` required names
     and ``extra`` unknown names. The headers are checkpointed, so files are not read for
     them again.
     """
     tables.ensure_checkpoint_dir(lines.sparkSession)
     headers = delimited.file_headers(lines).checkpoint()
-    ok = quality.has_required(F.col("columns"))
+    ok = quality.has_required(F.col("columns"), required)
     accepted = headers.where(ok)
     rejected = headers.where(~ok).select(
         "delivery_id",
-        quality.missing_required(F.col("columns")).alias("missing"),
+        quality.missing_required(F.col("columns"), required).alias("missing"),
         quality.extra_columns(F.col("columns")).alias("extra"),
     )
     width = delimited.header_width(headers)
@@ -116,6 +116,23 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, layers: Layers) -> Bronz
     return BronzeResult(audit, rejected)
 
 
+def ingest_rejected(spark: SparkSession, lines: DataFrame, layers: Layers, required: Sequence[str]) -> DataFrame:
+    """Add to bronze the files that it rejected but that hold the shorter list of ``required``
+    columns; returns the files that still stay out, with the columns that each one lacks.
+
+    ``lines`` are those bronze was ingested from. Columns new to bronze are added to it, and rows
+    loaded earlier read NULL there. A file that bronze holds already isn't added again, so a run
+    that was cut short can be repeated.
+    """
+    name = f"{layers.bronze.name}_rejected"
+    loaded = spark.table(layers.bronze.name).select("delivery_id").distinct()
+    waiting = lines.join(spark.table(name), "delivery_id", "left_semi")
+    records, rejected = delivered_records(waiting, required)
+    tables.append_rows(spark, records.join(loaded, "delivery_id", "left_anti"), layers.bronze.name)
+    tables.write_table(rejected, name, f"{layers.bronze.path}_rejected", "overwrite")
+    return spark.table(name)
+
+
 def ingest_files(spark: SparkSession, path: str, layers: Layers) -> BronzeResult:
     """Bronze from a folder of delivered ';'-separated files, each bound by its own header."""
     return ingest_lines(spark, files.read_delivered_lines(spark, path), layers)
