@@ -10,6 +10,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -244,11 +245,29 @@ def test_token_totals_follow_signed_changes(spark, texts, tmp_path):
     rollup = token_counts.Rollup(spark, str(tmp_path / "log"))
     rollup.commit("load", docs.withColumn("sign", F.lit(1)), ranks, "v1")
     before = rollup.totals().first()
-    rollup.commit("load", docs.withColumn("sign", F.lit(1)), ranks, "v1")
-    assert rollup.totals().first() == before and before.n_docs == len(texts)
+    for other in (docs, docs.where("doc_id = 403"), docs.withColumn("lang", F.lit("de"))):
+        rollup.commit("load", other.withColumn("sign", F.lit(1)), ranks, "v1")
+    assert rollup.totals().collect() == [before] and before.n_docs == len(texts)
     revised = docs.where("doc_id = 403")
     rollup.commit("revise", revised.withColumn("sign", F.lit(-1)).union(revised.withColumns({"text": F.lit("one more"), "sign": F.lit(1)})), ranks, "v1")
     after = rollup.totals().first()
     assert (after.n_docs, after.n_tokens) == (before.n_docs, before.n_tokens + 1)
     rollup.commit("delete", docs.where("doc_id = 404").withColumn("sign", F.lit(-1)), ranks, "v1")
     assert rollup.totals().first().n_docs == before.n_docs - 1
+
+
+def test_tokens_of_long_blanks():
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    encode = token_counts.encoding(ranks).encode_ordinary
+    for blanks in (" " * 20_000, "\n" * 12_345, " \t" * 9_000, "\u3000" * 11_000):
+        for text in (blanks, f"a{blanks}", f"{blanks}b", f"a 1{blanks}word{blanks}."):
+            assert token_counts.token_number(ranks, text) == len(encode(text))
+    assert token_counts.token_number(ranks, "a" + " " * 5_000_000 + "b") > 1000
+
+
+def test_many_spans_take_linear_time():
+    # made-up addresses and numbers
+    text = "\n".join(f"mail a{i}@example.org, phone 555 01{i % 100:02d} {1000 + i % 9000}" for i in range(40_000))
+    began = time.process_time()
+    base, _ = personal_data.find(text)
+    assert len(base) == 40_000 and time.process_time() - began < 20

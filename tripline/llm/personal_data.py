@@ -108,9 +108,11 @@ def more_spans(text: str, taken: list[tuple[int, int]]) -> list[tuple[str, int,
     """Spans whose score is high enough and that touch none of ``taken``."""
     found = []
     proposed = [("iban", *span) for span in accounts(text)] + [("number", *m.span()) for m in NUMBER.finditer(text)]
-    taken = sorted(taken)
+    covered = bytearray(len(text) if proposed else 0)
+    for start, end in taken if proposed else ():
+        covered[start:end] = b"\1" * (end - start)
     for kind, start, end in proposed:
-        if any(a < end and start < b for a, b in taken):
+        if covered.find(1, start, end) >= 0:
             continue
         before, digits = text[max(0, start - REACH) : start], _digits(text[start:end])
         if kind == "iban":
@@ -121,7 +123,7 @@ def more_spans(text: str, taken: list[tuple[int, int]]) -> list[tuple[str, int,
             kind, score = "phone", PATTERN_SCORE + CONTEXT_SCORE * bool(CONTEXT["phone"].search(before))
         if score >= ENOUGH - 1e-9:
             found.append((kind, start, end))
-            taken.append((start, end))
+            covered[start:end] = b"\1" * (end - start)
     return found
 
 

@@ -24,7 +24,6 @@ from tripline.llm import (
     ranked_search,
     repeats,
     sharding,
-    token_counts,
     vectors,
 )
 from tripline.sources.tables import shared_root
@@ -62,14 +61,6 @@ def context_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return context_tree.score_texts(spark, _table(spark, data_dir, "documents"), _fold(10) == 0)
 
 
-def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer version, after loading all documents."""
-    rollup = token_counts.Rollup(spark, f"{shared_root(spark)}/token-counts-{uuid.uuid4().hex}")
-    loaded = _table(spark, data_dir, "documents").withColumn("sign", F.lit(1))
-    rollup.commit("documents", loaded, tokenizer_file("byte_bpe_50k.tiktoken"), "byte_bpe_50k")
-    return rollup.totals()
-
-
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five largest integer inner products of every fiftieth vector with all others."""
     return vectors.top_products(spark, _table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, 5)

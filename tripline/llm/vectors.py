@@ -102,12 +102,15 @@ def scan_by_length(query: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, i
     kept: tuple[np.ndarray, ...] = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
     for low in range(0, len(rows), CHUNK // 4):
         part, part_ids = rows[low : low + CHUNK // 4], ids[low : low + CHUNK // 4]
-        active = np.flatnonzero(length * np.linalg.norm(part[0]) >= floor - 1e-3)
+        # bounds are rounded in proportion to the lengths
+        reach = length * np.linalg.norm(part[0])
+        slack = 1e-9 * reach
+        active = np.flatnonzero(reach + slack >= floor)
         if not len(active):
             break  # all that follow are shorter
         turned = part @ axes
         bound = turned_query[active, :half] @ turned[:, :half].T + np.outer(rest_query[active], np.linalg.norm(turned[:, half:], axis=1))
-        open_rows = np.flatnonzero((bound >= (floor[active] - 1e-3)[:, None]).any(axis=0))
+        open_rows = np.flatnonzero((bound >= (floor[active] - slack[active])[:, None]).any(axis=0))
         if not len(open_rows):
             continue
         q, r, score = best(query[active], query_ids[active], part[open_rows], part_ids[open_rows], k)
