@@ -104,3 +104,15 @@ def test_no_file_keeps_an_erased_row(spark, inp, lay):
     assert gold == _gold(layers.daily_summary(refresh.final_silver(without))) and len(gold) == 1
     assert len(glob.glob(f"{lay.gold.path}/dt_refe=*")) == 1
     assert history.erase(spark, lay, A) == [] and _gold(layers.read_gold(spark, lay.as_layers())) == gold
+
+
+@pytest.mark.parametrize("gone", [[2], [5, 1], [4], [3], [6]])
+def test_withdrawn_deliveries_leave_no_trace(spark, inp, lay, gone):
+    left = refresh.RefreshInput(inp.manifest.where(~F.col("delivery_id").isin(gone)), inp.rows, inp.lines)
+    final = refresh.final_silver(left)
+    for delivery in [*gone, gone[-1]]:
+        history.withdraw(spark, inp, lay, delivery)
+    refresh.refresh(spark, inp, lay)
+    silver = layers.read_silver(spark, lay.as_layers())
+    assert Counter(silver.select(final.columns).collect()) == Counter(final.collect())
+    assert _gold(layers.read_gold(spark, lay.as_layers())) == _gold(layers.daily_summary(final))

@@ -225,7 +225,7 @@ def gold_from_silver(
         if days is not None:
             stored = stored.where(F.col(DAY).between(days[0], days[1]))
         emptied = _days(stored.join(silver.select(DAY).distinct(), DAY, "left_anti"))
-        tables.drop_partitions(spark, layers.gold.name, DAY, emptied)
+        tables.drop_partitions(spark, layers.gold.name, [{DAY: day} for day in emptied])
     log.info("gold %s: %d days written, %d days stored", audit.table, audit.batch_rows, audit.table_rows)
     return audit
 
@@ -235,8 +235,9 @@ def _days(df: DataFrame) -> list[str]:
     return sorted(r[DAY] for r in df.select(DAY).distinct().collect())
 
 
-def correct_gold(spark: SparkSession, layers: Layers) -> list[str]:
-    """Recompute the gold days whose number of trips isn't that of silver; returns those days.
+def correct_gold(spark: SparkSession, layers: Layers, changed: Sequence[str] = ()) -> list[str]:
+    """Recompute the ``changed`` gold days and those whose number of trips isn't that of silver;
+    returns all these days.
 
     For use after rows were added to silver or removed from it. Days left without silver rows
     leave gold. It goes by what the tables hold, so a run that was cut short is made good by
@@ -245,12 +246,12 @@ def correct_gold(spark: SparkSession, layers: Layers) -> list[str]:
     silver = read_silver(spark, layers)
     counts = silver.groupBy(DAY).agg(F.count(F.lit(1)).alias("trips"))
     both = counts.join(read_gold(spark, layers).select(DAY, "qt_corr"), DAY, "full")
-    stale = both.where(~F.col("trips").eqNullSafe(F.col("qt_corr"))).select(DAY, F.col("trips").isNull().alias("gone")).collect()
+    stale = both.where(~F.col("trips").eqNullSafe(F.col("qt_corr")) | F.col(DAY).isin(list(changed))).select(DAY, F.col("trips").isNull().alias("gone")).collect()
     filled = sorted(r[DAY] for r in stale if not r["gone"])
     if filled:
         gold = daily_summary(silver.where(F.col(DAY).isin(filled)))
         tables.replace_partitions(spark, gold, layers.gold.name, layers.gold.path, layers.gold.partition_by)
-    tables.drop_partitions(spark, layers.gold.name, DAY, sorted(r[DAY] for r in stale if r["gone"]))
+    tables.drop_partitions(spark, layers.gold.name, [{DAY: r[DAY]} for r in stale if r["gone"]])
     return sorted(r[DAY] for r in stale)
 
 

@@ -248,18 +248,20 @@ def _literal(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def drop_partitions(spark: SparkSession, name: str, column: str, values: Sequence[str]) -> None:
-    """Remove every row whose first partition column ``column`` has one of ``values``, and the
-    files that hold them. Values that don't occur change nothing."""
-    table = spark.table(name)
-    parts = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
-    if parts[:1] != [column]:
-        raise ValueError(f"{column} is not the first partition column of {name}")
-    none = spark.createDataFrame([], table.drop(column).schema)
+def drop_partitions(spark: SparkSession, name: str, specs: Sequence[Mapping[str, str]]) -> None:
+    """Remove the rows of the given partitions, and the files that hold them.
+
+    Each of ``specs`` has the values of all partition columns, or of the first ones: then every
+    partition below them goes. Values that don't occur change nothing.
+    """
+    columns = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
     with session_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
-        for value in values:
-            spec = ", ".join([f"`{column}` = {_literal(value)}", *(f"`{c}`" for c in parts[1:])])
-            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) SELECT * FROM {{none}}", none=none)
+        for spec in specs:
+            if not spec or columns[: len(spec)] != list(spec):
+                raise ValueError(f"{list(spec)} are not the first partition columns of {name}")
+            none = spark.createDataFrame([], spark.table(name).drop(*spec).schema)
+            given = ", ".join([*(f"`{c}` = {_literal(v)}" for c, v in spec.items()), *(f"`{c}`" for c in columns[len(spec) :])])
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({given}) SELECT * FROM {{none}}", none=none)
 
 
 def touched_partitions(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
