@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import tempfile
 
 import numpy as np
@@ -126,6 +127,27 @@ def test_chains_by_hand(spark, trips):
     assert got == [("2022-05-01", 3, "A", "D", 7.0), ("2022-05-02", 1, "X", "Y", 8.0)]
 
 
+def test_chains_match_one_pass_in_order(spark, trips):
+    # made-up trips of two vehicles over ten days, with ties, NULL places and days without trips
+    rng, rows = random.Random(3), []
+    for i in range(500):
+        start = f"05-{rng.choice([1, 2, 3, 4, 7, 8, 10]):02d}-2022 {rng.randrange(24):02d}:{rng.choice('05')}0"
+        rows.append((i % 2, start, None, "negocio", *rng.choices(["A", "B", None], [5, 3, 1], k=2), str(i)))
+    want = []
+    for vehicle in (0, 1):
+        chain, end = None, None
+        for r in sorted((r for r in rows if r[0] == vehicle), key=lambda r: (r[1], r[4] is not None, r[4] or "", r[5] is not None, r[5] or "", r[6])):
+            if chain is None or r[4] is None or r[4] != end:
+                chain = [str(vehicle), r[1], 0, r[4], None, 0]
+                want.append(chain)
+            end = r[5]
+            chain[2], chain[4], chain[5] = chain[2] + 1, end, chain[5] + int(r[6])
+    silver = clean.to_silver(trips(rows)).withColumn("logbook", F.col("delivery_id").cast("string"))
+    got = models.chains(silver).orderBy("logbook", "chain").collect()
+    assert [[r.logbook, r.first_start.strftime("%m-%d-%Y %H:%M"), r.trips, r.origin, r.destination, int(r.km)] for r in got] == want
+    assert [r.chain for r in got if r.logbook == "1"] == list(range(1, 1 + sum(w[0] == "1" for w in want)))
+
+
 def test_components_of_a_long_chain(spark):
     names = [f"p{i:04d}" for i in range(400)]
     edges = spark.createDataFrame(list(zip(names, names[1:])) + [("x", "y")], "a string, b string")

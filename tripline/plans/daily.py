@@ -251,10 +251,11 @@ def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.project_columns(daily_gold(spark, data_dir), "DT_REFE", "QT_CORR_PESS")
 
 
-def count_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number of day partitions of the stored gold table (NULL counts as one)."""
-    lay = stored_layers(spark, data_dir)
-    return explore.count_distinct_values(layers.read_gold(spark, lay), "dt_refe", "partitions")
+def count_partitions(spark: SparkSession, data_dir: str, lay: layers.Layers | None = None) -> DataFrame:
+    """Number of day partitions of the gold table ``lay`` holds (NULL counts as one); without
+    stored layers, those that gold would have, counted from the trips' day keys alone."""
+    days = inputs.silver_trips(spark, data_dir) if lay is None else layers.read_gold(spark, lay)
+    return explore.count_distinct_values(days, "dt_refe", "partitions")
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,13 +263,16 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.preview(daily_gold(spark, data_dir), 5)
 
 
-def sql_over_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Layers exposed as views; SQL in upper case picks the days with a business trip."""
-    lay = stored_layers(spark, data_dir)
+def sql_over_layers(spark: SparkSession, data_dir: str, lay: layers.Layers | None = None) -> DataFrame:
+    """Layers exposed as views; SQL in upper case picks the days with a business trip.
+
+    The views show the stored layers ``lay``, or else what the layers would hold: a query then
+    computes only what it asks for.
+    """
     views = {
-        "BRONZE": layers.read_bronze(spark, lay),
-        "SILVER": layers.read_silver(spark, lay),
-        "GOLD": layers.read_gold(spark, lay),
+        "BRONZE": inputs.trip_log(spark, data_dir) if lay is None else layers.read_bronze(spark, lay),
+        "SILVER": inputs.silver_trips(spark, data_dir) if lay is None else layers.read_silver(spark, lay),
+        "GOLD": daily_gold(spark, data_dir) if lay is None else layers.read_gold(spark, lay),
     }
     return explore.sql_over_views(spark, views, "SELECT * FROM GOLD WHERE QT_CORR_NEG > 0")
 
