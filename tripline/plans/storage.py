@@ -9,7 +9,6 @@ and returns the table's rows after the writes.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tripline.functions import labels
