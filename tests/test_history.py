@@ -6,12 +6,13 @@ import datetime as dt
 import glob
 import os
 from collections import Counter
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tripline.plans import history, layers, logbooks, refresh
+from tripline.plans import history, layers, logbooks, merged, refresh
 from tripline.sources import tables
 
 A, B = "O'Neil \\ 1", "BBB2"  # made-up logbooks; one needs quoting
@@ -116,3 +117,50 @@ def test_withdrawn_deliveries_leave_no_trace(spark, inp, lay, gone):
     silver = layers.read_silver(spark, lay.as_layers())
     assert Counter(silver.select(final.columns).collect()) == Counter(final.collect())
     assert _gold(layers.read_gold(spark, lay.as_layers())) == _gold(layers.daily_summary(final))
+
+
+def _silver(spark, lay):
+    return Counter(tuple(r) for r in layers.read_silver(spark, lay.as_layers()).select(*layers.SILVER_SCHEMA.names, "logbook").collect())
+
+
+@pytest.mark.parametrize("cut", [None, "replace_partitions", "empty_table"])
+def test_later_deliveries_replace_their_days_in_merged_silver(spark, inp, lay, monkeypatch, cut):
+    own = refresh.RefreshLayers.in_workspace(tables.new_workspace(spark, "t"))
+    refresh.refresh(spark, replace(inp, manifest=inp.manifest.where("delivered_at < '2019-02-01'")), own)
+    before = _silver(spark, own)
+    if cut:
+        with monkeypatch.context() as broken:
+            broken.setattr(tables, cut, lambda *_, **__: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                merged.merge(spark, own.silver.name, own.silver.path)
+    else:
+        merged.merge(spark, own.silver.name, own.silver.path)
+        assert {r.files for r in merged.stored_files(spark, own.silver.name).collect()} == {1}
+        assert spark.table(own.silver.name).isEmpty()
+    assert _silver(spark, own) == before
+    refresh.refresh(spark, inp, own)
+    assert _silver(spark, own) == _silver(spark, lay)
+    assert _gold(layers.read_gold(spark, own.as_layers())) == _gold(layers.read_gold(spark, lay.as_layers()))
+    merged.merge(spark, own.silver.name, own.silver.path, rows_per_file=2)
+    assert _silver(spark, own) == _silver(spark, lay)
+    files = {r.dt_refe: r.files for r in merged.stored_files(spark, own.silver.name).collect()}
+    rows = Counter(r.dt_refe for r in layers.read_silver(spark, own.as_layers()).collect())
+    assert files.keys() == rows.keys() and all(files[d] <= -(-rows[d] // 2) for d in rows)
+    stored = set(glob.glob(f"{own.silver.path}*/**/*.parquet", recursive=True))
+    merged.merge(spark, own.silver.name, own.silver.path)
+    assert set(glob.glob(f"{own.silver.path}*/**/*.parquet", recursive=True)) == stored
+
+
+def test_merged_vehicle_days_can_be_restored_withdrawn_and_erased(spark, inp, lay):
+    other = refresh.RefreshLayers.in_workspace(tables.new_workspace(spark, "t"))
+    refresh.refresh(spark, inp, other)
+    merged.merge(spark, other.silver.name, other.silver.path)
+    for own in (lay, other):
+        tables.write_table(spark.table(own.silver.name).limit(0), own.bronze.name, own.bronze.path, partition_by=["logbook"])
+    for job in (lambda x: history.restore(spark, inp, x), lambda x: history.withdraw(spark, inp, x, 2), lambda x: history.erase(spark, x, B)):
+        for own in (lay, other):
+            job(own)
+        assert _silver(spark, other) == _silver(spark, lay)
+        assert _gold(layers.read_gold(spark, other.as_layers())) == _gold(layers.read_gold(spark, lay.as_layers()))
+    files = glob.glob(f"{other.silver.path}*/**/*.parquet", recursive=True)
+    assert not any(B in str(pq.ParquetFile(f).read().to_pydict()) for f in files)

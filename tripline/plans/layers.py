@@ -23,6 +23,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tripline.functions import labels
 from tripline.functions.measures import summarize
 from tripline.operators import clean, delimited, quality
+from tripline.plans import merged
 from tripline.sources import files, tables
 
 log = logging.getLogger(__name__)
@@ -158,6 +159,9 @@ def read_bronze(spark: SparkSession, layers: Layers) -> DataFrame:
 
 
 def read_silver(spark: SparkSession, layers: Layers) -> DataFrame:
+    """Silver as a whole, whether or not its files have been merged."""
+    if spark.catalog.tableExists(f"{layers.silver.name}_merged"):
+        return merged.current_rows(spark, layers.silver.name)
     return tables.read_table(spark, layers.silver.name, layers.silver.path, SILVER_SCHEMA)
 
 

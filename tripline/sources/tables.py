@@ -213,6 +213,7 @@ def replace_partitions(
     path: str,
     partition_by: Sequence[str],
     merge_schema: bool = True,
+    rebalance: bool = True,
 ) -> None:
     """Replace in table ``name`` exactly the partitions present in ``df``; keep the others.
 
@@ -222,13 +223,16 @@ def replace_partitions(
     rewritten (NULL and quoted key values included), Spark registers just those partitions
     in the catalog, and an empty batch changes nothing. The session's overwrite mode is set
     to dynamic for this one write and restored afterwards (see ``session_conf``).
+    ``rebalance=False`` writes the rows as ``df`` distributes them.
     """
     if not spark.catalog.tableExists(name):
         write_table(df, name, path, "overwrite", partition_by)
         return
     if merge_schema:
         add_new_columns(spark, name, df)
-    aligned = _align_to_table(spark, name, df).hint("rebalance", *partition_by)
+    aligned = _align_to_table(spark, name, df)
+    if rebalance:
+        aligned = aligned.hint("rebalance", *partition_by)
     conf = {**PARTITIONED_WRITE_CONF, "spark.sql.sources.partitionOverwriteMode": "dynamic"}
     # The settings go on the session that runs the write: a streaming micro-batch runs in
     # its own copy of the session.
@@ -264,6 +268,13 @@ def drop_partitions(spark: SparkSession, name: str, specs: Sequence[Mapping[str,
             spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({given}) SELECT * FROM {{none}}", none=none)
 
 
+def empty_table(spark: SparkSession, name: str) -> None:
+    """Remove all rows of table ``name`` and their files; the table stays."""
+    with session_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
+        none = spark.createDataFrame([], spark.table(name).schema)
+        spark.sql(f"INSERT OVERWRITE TABLE {name} SELECT * FROM {{none}}", none=none)
+
+
 def touched_partitions(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """The partition key tuples a batch will replace (NULL counts as a value)."""
     return df.select(*partition_by).distinct()
