@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tripline.functions import dates, distance, measures
@@ -43,7 +44,7 @@ def test_trailing_line_break_is_no_number_and_no_time(spark):
 
 
 def test_required_columns(spark):
-    df = spark.createDataFrame([("01-01-2016", "Negocio")], "data_inicio string, categoria string")
+    df = spark.createDataFrame([("07-19-2021", "Frete")], "data_inicio string, categoria string")
     assert not quality.check_required_columns(df)
     assert quality.missing_columns(df.columns) == ["distancia", "proposito"]
 
@@ -84,10 +85,19 @@ def test_text_order_compares_digits_not_values(trips):
     assert (row.vl_max_dist, row.vl_min_dist, row.vl_avg_dist) == (Decimal("9.00"), Decimal("12.50"), Decimal("17.25"))
 
 
-def test_overlong_distances_count_as_unusable(trips):
-    day = "03-01-2019 10:00"
-    g = _gold(trips([(1, day, None, "Negocio", None, None, t, None) for t in ("4", "9" * 17, "9" * 25, "9" * 15 + ".999")]))["2019-03-01"]
-    assert g.qt_corr == 4 and g.vl_min_dist == Decimal("4.00")
+@pytest.mark.parametrize("ordering", ["numeric", "text"])
+@pytest.mark.parametrize("texts, longest, mean", [
+    (["4", "9" * 15 + ".99"], Decimal("9" * 15 + ".99"), Decimal("500000000000002.00")),
+    (["4"] * 19 + ["8" + "0" * 15], None, Decimal("400000000000003.80")),  # 16 digits: the mean fits its type, the longest doesn't
+    (["4", "9" * 18], None, None),
+    (["4"] * 5000 + ["9" * 25], None, None),
+    (["4"] + ["9" * 60] * 20000, None, None),
+])
+def test_long_distances_are_numbers(trips, ordering, texts, longest, mean):
+    rows = trips([(1, "03-01-2019 10:00", None, "Negocio", None, None, t, None) for t in texts])
+    g = _gold(rows, ordering)["2019-03-01"]
+    assert (g.qt_corr, g.vl_min_dist, g.vl_max_dist, g.vl_avg_dist) == (len(texts), Decimal("4.00"), longest, mean)
+    assert rows.where(~distance.is_number_text("distancia")).isEmpty()
 
 
 def test_own_labels_reach_the_summary(trips):

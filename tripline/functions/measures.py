@@ -59,7 +59,7 @@ def count_aggregates(
         F.count_if(lab.is_label(purpose, meeting)).alias("qt_corr_reuni"),
         F.count_if(purpose.isNotNull() & ~lab.is_label(purpose, meeting)).alias("qt_corr_nao_reuni"),
         F.count(F.col(DIST)).alias(MEASURED),
-        F.sum(F.col(UNITS)).alias(UNIT_SUM),
+        F.try_sum(F.col(UNITS)).alias(UNIT_SUM),
     ]
 
 
@@ -71,8 +71,9 @@ def summary_aggregates(**labels) -> list[Column]:
 
 def merge_aggregates() -> list[Column]:
     """Aggregates that merge rows of ``summary_aggregates`` output (partials) exactly."""
-    counts = ["qt_corr", "qt_corr_neg", "qt_corr_pess", "qt_corr_reuni", "qt_corr_nao_reuni", MEASURED, UNIT_SUM]
-    return [F.sum(c).alias(c) for c in counts] + [F.max(TEXT_MAX).alias(TEXT_MAX), F.min(TEXT_MIN).alias(TEXT_MIN)]
+    counts = ["qt_corr", "qt_corr_neg", "qt_corr_pess", "qt_corr_reuni", "qt_corr_nao_reuni", MEASURED]
+    units = dist.merged_units(F.col(UNIT_SUM), F.col(MEASURED)).alias(UNIT_SUM)
+    return [F.sum(c).alias(c) for c in counts] + [units, F.max(TEXT_MAX).alias(TEXT_MAX), F.min(TEXT_MIN).alias(TEXT_MIN)]
 
 
 def finish_summary(agg: DataFrame, keys: list[str], ordering: str = "numeric", count_type: str = "int") -> DataFrame:

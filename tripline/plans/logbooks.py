@@ -136,7 +136,7 @@ def logbook_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("trips"),
         F.count_if(labels.is_label("categoria", labels.BUSINESS)).alias("business"),
         F.count_if(labels.is_label("categoria", labels.PERSONAL)).alias("personal"),
-        F.round(F.sum(measures.DIST), 2).cast("decimal(20,2)").alias("km"),
+        F.round(F.sum(measures.DIST), 2).try_cast("decimal(20,2)").alias("km"),
         F.count_distinct("dt_refe").cast("int").alias("active_days"),
     )
 
