@@ -19,7 +19,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tripline.llm import context_tree, near_copies, packing, personal_data, pieces, quality, repeats, token_counts
+from tripline.llm import blocks, context_tree, near_copies, packing, personal_data, pieces, quality, repeats, token_counts
 
 SPACE = "\x20\x09-\x0d"
 
@@ -73,6 +73,25 @@ def test_repeated_words_match_brute_force(spark, texts):
     assert got == want and sum(want[i] != t for i, t in rows) > 100
 
 
+def test_keys_that_travel_in_steps_get_the_same_answers(spark, texts, monkeypatch):
+    docs = _table(spark, texts)
+
+    def results():
+        scores = context_tree.score_texts(spark, docs, F.col("doc_id") % 10 == 0).select("doc_id", "n_known", "train_tokens", F.round("score", 2))
+        return [Counter(map(tuple, df.collect())) for df in (repeats.repeat_report(spark, docs, 40), scores)]
+
+    monkeypatch.setattr(blocks, "BLOCKS_PER_PART", 1)
+    once = results()
+    monkeypatch.setattr(blocks, "MOST_PARTS", 3)
+    assert blocks.parts_for(docs)[1] > 1 and results() == once
+
+
+def test_rows_a_block_sends_stay_bounded(spark):
+    for n in (10_000, 1_000_000, 100_000_000):
+        parts, steps = blocks.parts_for(spark.range(n))
+        assert parts * steps <= 1500 and parts**steps * blocks.BLOCKS_PER_PART >= n
+
+
 def test_corpus_loses_short_passages_of_over_50_words(spark):
     shared = [f"w{i}" for i in range(51)]
     rows = [(1, " ".join(["one", *shared, "end"])), (2, " ".join(["two", *shared, "stop"])), (3, " ".join(["x", *shared[:50]]))]

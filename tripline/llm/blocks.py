@@ -9,23 +9,32 @@ costs far more than the text itself, so documents are first packed into blocks,
 2. each part merges what the blocks sent and answers each block's keys in the order sent;
 3. each block is read once more together with its answers.
 
+A block sends at most ``MOST_PARTS`` rows, so rows grow in proportion to the corpus. Where that
+isn't enough parts, keys go there in several steps: the blocks of a bunch send to a few wide parts,
+and each of these merges what it got and sends it on (``routed``). Answers return the same way.
+
 Blocks are written once, compressed, to the shared folder named by ``spark.checkpoint.dir``.
 That fixes which documents form a block, so lost executors only cause work to be repeated.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
+from types import MappingProxyType
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripline.sources.tables import shared_root
 
 BLOCK_BYTES = 8 << 20
+LEAST_PARTS, MOST_PARTS = 24, 1024
+BLOCKS_PER_PART = 4
 ANSWERS = "block long, kind int, part int, data binary"
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -102,14 +111,23 @@ def payload(table: pa.Table) -> pa.Table:
     return from_binary(table.column("payload")[0])
 
 
-def parts_for(blocks: DataFrame) -> int:
-    """Parts to cut keys into: one for every four blocks, so that a part stays as small as a few blocks."""
-    return max(24, blocks.count() // 4)
+def parts_for(blocks: DataFrame) -> tuple[int, int]:
+    """Parts to cut keys into at each step, and the number of steps.
+
+    In the end there is a part for every few blocks, so that it stays as small as they are.
+    """
+    wanted, steps = max(LEAST_PARTS, blocks.count() // BLOCKS_PER_PART), 1
+    while MOST_PARTS**steps < wanted:
+        steps += 1
+    return math.ceil(round(wanted ** (1 / steps), 6)), steps
 
 
-def part_of(keys: np.ndarray, parts: int, shift: int = 0) -> np.ndarray:
-    """Part of each key, from a hash of all but its lowest ``shift`` bits."""
-    return ((((keys >> np.uint64(shift)) + np.uint64(1)) * MIX) >> np.uint64(33)).astype(np.int64) % parts
+def part_of(keys: np.ndarray, parts: int, shift: int = 0, step: int = 0) -> np.ndarray:
+    """Part of each key at a step, from a hash of all but its lowest ``shift`` bits."""
+    mixed = ((keys >> np.uint64(shift)) + np.uint64(1)) * MIX
+    for _ in range(step):
+        mixed = (mixed ^ (mixed >> np.uint64(29))) * MIX
+    return (mixed >> np.uint64(33)).astype(np.int64) % parts
 
 
 def distinct(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -124,26 +142,27 @@ def distinct(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.nda
     return keys[first], np.add.reduceat(counts, first) if len(keys) else counts
 
 
-def sent(block: int, kind: int, keys: np.ndarray, counts: np.ndarray, parts: int, shift: int = 0) -> pa.Table:
-    """Rows (block, kind, part, data) that carry sorted distinct keys and counts to their parts."""
-    part = part_of(keys, parts, shift)
+def sent(block: int, kind: int, keys: np.ndarray, counts: np.ndarray, parts: int, shift: int = 0, step: int = 0, within: int = 0) -> pa.Table:
+    """Rows (block, kind, part, data) that carry sorted distinct keys and counts to their parts,
+    after the first step to those ``within`` a wider part."""
+    part = part_of(keys, parts, shift, step)
     order = np.argsort(part, kind="stable")
     edges = np.searchsorted(part[order], np.arange(parts + 1))
     rows = [(p, order[edges[p] : edges[p + 1]]) for p in range(parts) if edges[p] < edges[p + 1]]
     data = [to_binary(pa.table({"key": keys[own], "count": counts[own].astype(np.int64)})) for _, own in rows]
     return pa.table({
         "block": pa.array([block] * len(rows), pa.int64()), "kind": pa.array([kind] * len(rows), pa.int32()),
-        "part": pa.array([p for p, _ in rows], pa.int32()), "data": pa.array(data, pa.binary()),
+        "part": pa.array([within * parts + p for p, _ in rows], pa.int32()), "data": pa.array(data, pa.binary()),
     })
 
 
-def answered(answers: pa.Table, kind: int, keys: np.ndarray, parts: int, shift: int = 0) -> np.ndarray:
+def answered(answers: pa.Table, kind: int, keys: np.ndarray, parts: int, shift: int = 0, step: int = 0) -> np.ndarray:
     """Values for sorted distinct ``keys``, from the answers to what ``sent`` carried."""
     own = sorted((a["part"], i) for i, a in enumerate(answers.select(["kind", "part"]).to_pylist()) if a["kind"] == kind)
     out = np.zeros(len(keys))
     if own:
         data = answers.column("data")
-        order = np.argsort(part_of(keys, parts, shift), kind="stable")
+        order = np.argsort(part_of(keys, parts, shift, step), kind="stable")
         out[order] = np.concatenate([from_binary(data[i]).column("value").to_numpy() for _, i in own])
     return out
 
@@ -180,7 +199,50 @@ def answer_rows(rows: pa.Table, values: Callable[[np.ndarray], np.ndarray]) -> p
         pa.schema([("block", pa.int64()), ("kind", pa.int32()), ("part", pa.int32()), ("data", pa.binary())]))
 
 
-def corpus_counts(rows: DataFrame) -> DataFrame:
+def merged(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys of all rows made by ``sent``, and their counts."""
+    levels = Levels()
+    for data in rows.column("data"):
+        batch = from_binary(data)
+        levels.add(batch.column("key").to_numpy(), batch.column("count").to_numpy())
+    return distinct(np.concatenate([k for k, _ in levels.levels]), np.concatenate([n for _, n in levels.levels]))
+
+
+def routed(rows: DataFrame, parts: int, steps: int, shifts: Mapping[int, int] = MappingProxyType({}), step: int = 1) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """The rows that arrive at the last parts, and a function that takes the answers to them back
+    to the senders of ``rows``.
+
+    A bunch has as many senders as there are parts in a step, so a wide part merges about as many
+    keys as one sender has. ``shifts`` holds the ``shift`` of those kinds that have one.
+    """
+    if step == steps:
+        return rows, lambda answers: answers
+    spark, path = rows.sparkSession, f"{shared_root(rows.sparkSession)}/routed-{uuid.uuid4().hex}"
+    rows.write.option("compression", "none").parquet(path)
+    bunch = F.pmod(F.xxhash64("block"), F.lit(BLOCKS_PER_PART * parts ** (steps - step)))
+    own = spark.read.schema(ANSWERS).parquet(path).withColumn("bunch", bunch).groupBy("bunch", "kind", "part")
+
+    def forward(group: pa.Table) -> pa.Table:
+        release()
+        bunch, kind, part = (group.column(c)[0].as_py() for c in ("bunch", "kind", "part"))
+        return sent(bunch, kind, *merged(group), parts, shifts.get(kind, 0), step, part)
+
+    def respond(group: pa.Table, answers: pa.Table) -> pa.Table:
+        release()
+        kind, keys = group.column("kind")[0].as_py(), merged(group)[0]
+        values = answered(answers, kind, keys, parts, shifts.get(kind, 0), step)
+        return answer_rows(group, lambda asked: values[np.searchsorted(keys, asked)])
+
+    arrived, back = routed(own.applyInArrow(forward, ANSWERS), parts, steps, shifts, step + 1)
+
+    def returned(answers: DataFrame) -> DataFrame:
+        replies = back(answers).withColumn("wide", F.floor(F.col("part") / parts).cast("int"))
+        return own.cogroup(replies.groupBy("block", "kind", "wide")).applyInArrow(respond, ANSWERS)
+
+    return arrived, returned
+
+
+def corpus_counts(rows: DataFrame, parts: int, steps: int) -> DataFrame:
     """Answer rows made by ``sent`` with the number of times each key occurs in all blocks."""
 
     def run(group: pa.Table) -> pa.Table:
@@ -191,7 +253,8 @@ def corpus_counts(rows: DataFrame) -> DataFrame:
             levels.add(batch.column("key").to_numpy(), batch.column("count").to_numpy())
         return answer_rows(group, levels.scan)
 
-    return rows.groupBy("kind", "part").applyInArrow(run, ANSWERS)
+    arrived, back = routed(rows, parts, steps)
+    return back(arrived.groupBy("kind", "part").applyInArrow(run, ANSWERS))
 
 
 def send(blocks: DataFrame, rows_of: Callable[[int, pa.Table], pa.Table]) -> DataFrame:

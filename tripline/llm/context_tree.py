@@ -119,14 +119,6 @@ def log_probability(tree: dict, keys: np.ndarray) -> np.ndarray:
     return total
 
 
-def _merged(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    levels = B.Levels()
-    for data in group.column("data"):
-        batch = B.from_binary(data)
-        levels.add(batch.column("key").to_numpy(), batch.column("count").to_numpy())
-    return B.distinct(np.concatenate([k for k, _ in levels.levels]), np.concatenate([n for _, n in levels.levels]))
-
-
 def score_texts(spark: SparkSession, docs: DataFrame, held_out) -> DataFrame:
     """Scores of every text in ``docs`` (doc_id, text), learnt from the rows where ``held_out`` is false.
 
@@ -136,7 +128,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, held_out) -> DataFrame:
     counts tokens with c > 0. A NULL text is an empty one: it has just its end.
     """
     packed = B.pack(spark, docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out")))
-    parts = B.parts_for(packed)
+    parts, steps = B.parts_for(packed)
 
     def block_keys(table):
         """Sorted distinct grams and words of a block with their training counts."""
@@ -159,13 +151,14 @@ def score_texts(spark: SparkSession, docs: DataFrame, held_out) -> DataFrame:
         return pa.concat_tables([B.sent(block, GRAM, *own[GRAM], parts, BITS - 16), B.sent(block, WORD, *own[WORD], parts)])
 
     path = f"{B.shared_root(spark)}/keys-{uuid.uuid4().hex}"
-    B.send(packed, rows).write.option("compression", "none").parquet(path)
+    arrived, back = B.routed(B.send(packed, rows), parts, steps, {GRAM: BITS - 16})
+    arrived.write.option("compression", "none").parquet(path)
     keys_sent = spark.read.schema(B.ANSWERS).parquet(path)
 
     def summary(group):
         """Of grams: counts of byte pairs, and evidence of the subtrees under each nearest byte. Of words: totals."""
         kind = group.column("kind")[0].as_py()
-        keys, counts = _merged(group)
+        keys, counts = B.merged(group)
         keys, counts = keys[counts > 0], counts[counts > 0]
         if kind == WORD:
             out = [("words", 0, 0, float(len(keys))), ("tokens", 0, 0, float(counts.sum()))]
@@ -194,7 +187,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, held_out) -> DataFrame:
         upper = subtree(np.array([k for k, _ in pairs], np.uint64), np.array([n for _, n in pairs]), 0, below, 1)
 
     def answer(group):
-        keys, counts = _merged(group)
+        keys, counts = B.merged(group)
         if group.column("kind")[0].as_py() == WORD:
             values = counts.astype(np.float64)
         else:
@@ -225,4 +218,4 @@ def score_texts(spark: SparkSession, docs: DataFrame, held_out) -> DataFrame:
             "train_tokens": np.full(len(score), n_train), "base_score": base, "score": score, "n_bytes": size, "bits_per_byte": rate})
 
     answers = keys_sent.groupBy("kind", "part").applyInArrow(answer, B.ANSWERS)
-    return B.with_answers(packed, answers, scored, SCORES)
+    return B.with_answers(packed, back(answers), scored, SCORES)

@@ -132,7 +132,7 @@ def _parts_of(texts: pa.ChunkedArray, length: int, words: bool):
 def removed_places(spark: SparkSession, docs: DataFrame, finish: Callable, schema, length: int = 400, text: str = "text", words: bool = False) -> DataFrame:
     """``finish(documents, [(first document, bytes, offsets, removed)])`` for each block of documents."""
     packed = B.pack(spark, docs, text)
-    parts = B.parts_for(packed)
+    parts, steps = B.parts_for(packed)
 
     def sampled(table):
         keys = [k for *_, s in _parts_of(table.column(text), length, words) for k in (s.gram, s.whole)]
@@ -166,11 +166,11 @@ def removed_places(spark: SparkSession, docs: DataFrame, finish: Callable, schem
             out.append((low, raw, offsets, np.cumsum(change[:-1]) > 0))
         return finish(table, out)
 
-    first = B.corpus_counts(B.send(packed, lambda block, table: B.sent(block, 0, *sampled(table), parts)))
+    first = B.corpus_counts(B.send(packed, lambda block, table: B.sent(block, 0, *sampled(table), parts)), parts, steps)
     path = f"{B.shared_root(spark)}/answers-{B.uuid.uuid4().hex}"
     first.write.option("compression", "none").parquet(path)
     first = spark.read.schema(B.ANSWERS).parquet(path)
-    second = B.corpus_counts(B.with_answers(packed, first, dense, B.ANSWERS))
+    second = B.corpus_counts(B.with_answers(packed, first, dense, B.ANSWERS), parts, steps)
     return B.with_answers(packed, first.unionByName(second), last, schema)
 
 
