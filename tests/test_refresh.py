@@ -7,7 +7,7 @@ import shutil
 
 import pytest
 
-from tripline.plans import layers, refresh
+from tripline.plans import layers, refresh, vehicle_days
 from tripline.sources import tables
 
 MANIFEST_SCHEMA = "delivery_id bigint, logbook string, delivered_at timestamp_ntz, payload string"
@@ -93,13 +93,13 @@ def test_restart_after_any_stage(spark, trips, stage):
 
 
 def test_restart_repairs_a_write_cut_short(spark, trips):
-    """A day that the interrupted step was replacing is gone; the restart brings it back."""
+    """A day that the interrupted step was replacing is gone, with another vehicle's trip; the restart brings it back."""
     inp = _input(spark, trips)
     lay = refresh.RefreshLayers.in_workspace(tables.new_workspace(spark, "t"))
 
     def stop(stage, step):
         if stage == "silver" and step == "2019-02-01":
-            shutil.rmtree(f"{lay.silver.path}/logbook=AAA1/dt_refe=2019-01-16")
+            shutil.rmtree(f"{lay.silver.path}/dt_refe=2019-01-16")
             raise Stop(step)
 
     with pytest.raises(Stop):
@@ -111,6 +111,17 @@ def test_restart_repairs_a_write_cut_short(spark, trips):
     assert _gold_rows(layers.read_silver(spark, lay.as_layers()).select(columns)) == _gold_rows(final.select(columns))
 
 
+def test_stored_partitions_do_not_grow_with_vehicles(spark, trips):
+    # Made-up deliveries of 40 vehicles for the same two days.
+    rows = [(i, _day(d), None, "Negocio", "A", "B", "1", None) for i in range(40) for d in (1, 2)]
+    manifest = spark.createDataFrame([(i, f"V{i}", dt.datetime(2019, 1, 21), "rows") for i in range(40)], MANIFEST_SCHEMA)
+    lay = refresh.RefreshLayers.in_workspace(tables.new_workspace(spark, "t"))
+    refresh.refresh(spark, refresh.RefreshInput(manifest=manifest, rows=trips(rows)), lay)
+    assert layers.read_silver(spark, lay.as_layers()).select("logbook", "dt_refe").distinct().count() == 80
+    files = spark.table(lay.silver.name).select("_metadata.file_path").distinct().count()
+    assert files <= 2 * vehicle_days.GROUPS
+
+
 def test_full_refresh_equals_one_pass_result(spark, data_root):
     """Step-wise refresh over parsed rows and raw files equals the set-based final silver."""
     import os
