@@ -20,9 +20,9 @@ DAY_MINUTES = 1440
 
 
 def timed_trips(silver: DataFrame) -> DataFrame:
-    """Distinct trips with a valid start ``_from`` and a valid end ``_to`` after it."""
+    """Trips with a valid start ``_from`` and a valid end ``_to`` after it, copies included."""
     timed = silver.withColumns({"_from": dates.minute_timestamp("data_inicio"), "_to": dates.minute_timestamp("data_fim")})
-    return timed.where(F.col("_from") < F.col("_to")).distinct()
+    return timed.where(F.col("_from") < F.col("_to"))
 
 
 def trips_with_overlaps(silver: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def trips_with_overlaps(silver: DataFrame) -> DataFrame:
     A trip overlaps all that start before its end, but for those that end by its start and itself.
     """
     tables.ensure_checkpoint_dir(silver.sparkSession)
-    trips = timed_trips(silver).checkpoint()
+    trips = timed_trips(silver).distinct().checkpoint()
     events = trips.select("logbook", F.col("_from").alias("at"), F.lit(1).alias("starts"), F.lit(0).alias("ends")).unionAll(
         trips.select("logbook", "_to", F.lit(0), F.lit(1)))
     per_minute = events.groupBy("logbook", "at").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
