@@ -20,10 +20,10 @@ Each step runs four stages and records them durably:
 3. gold     - the touched days are summarized from all of silver and replace their gold rows;
 4. journal  - the step's deliveries are appended to the journal table as applied.
 
-The pending deliveries' rows are first stored once, by step, so each step reads only its own;
-that copy is removed when the run ends. By default one step takes all pending deliveries, so
-each vehicle-day is written once and each gold day is computed once, however many deliveries
-wait. Shorter periods lose less work when a run over a long backlog is cut short.
+If there are several steps, the pending deliveries' rows are first stored once, by step, so each
+step reads only its own; that copy is removed when the run ends. By default one step takes all
+pending deliveries, so each vehicle-day is written once and each gold day is computed once, however
+many deliveries wait. Shorter periods lose less work when a run over a long backlog is cut short.
 
 A restart skips journaled deliveries and re-runs every other one. Other rows in the partitions
 that a step writes are stored beside silver until the step is journaled, so wherever a run is
@@ -173,23 +173,25 @@ def refresh(
     steps = [r["_step"] for r in pending.select("_step").distinct().orderBy("_step").collect()]
     if steps:
         with tables.scratch_folder(spark, "refresh") as scratch:
-            staged, rejected = _staged(inp, pending, scratch)
+            staged, rejected = _staged(inp, pending, scratch, store=len(steps) > 1)
             for step_key in steps:
                 own = F.col("_step") == step_key
                 _apply_step(spark, inp, staged.where(own).drop("_step"), rejected, lay, pending.where(own).drop("_step"), step_key, scratch, stop)
     return layers.read_gold(spark, lay.as_layers())
 
 
-def _staged(inp: RefreshInput, pending: DataFrame, scratch: str) -> tuple[DataFrame, DataFrame | None]:
-    """Raw rows of all pending deliveries, stored by step, and the rejected files."""
+def _staged(inp: RefreshInput, pending: DataFrame, scratch: str, store: bool) -> tuple[DataFrame, DataFrame | None]:
+    """Raw rows of all pending deliveries with their step, stored by it if asked, and the rejected files."""
     spark = pending.sparkSession
     raw, rejected = raw_rows(inp, pending)
     with_step = raw.join(pending.select("delivery_id", "_step"), "delivery_id")
-    with_step.hint("rebalance", "_step").write.partitionBy("_step").parquet(f"{scratch}/raw")
     if rejected is not None:
         rejected.write.parquet(f"{scratch}/rejected")
         rejected = spark.read.schema(rejected.schema).parquet(f"{scratch}/rejected")
-    return spark.read.schema(with_step.schema).parquet(f"{scratch}/raw"), rejected
+    if store:
+        with_step.hint("rebalance", "_step").write.partitionBy("_step").parquet(f"{scratch}/raw")
+        with_step = spark.read.schema(with_step.schema).parquet(f"{scratch}/raw")
+    return with_step, rejected
 
 
 def _apply_step(
@@ -212,15 +214,16 @@ def _apply_step(
     if stop:
         stop("bronze", step_key)
 
-    # 2. silver: winning rows of each touched (logbook, day) pair replace that pair. They feed
-    # the touched days too, so they are stored once.
-    winners = latest_per_pair(clean_rows(inp, raw)).drop("delivered_at")
+    # 2. silver: winning rows of each touched (logbook, day) pair replace that pair. Clean rows are
+    # needed to find the winners, to take their rows and for the touched days, so they are stored once.
+    rows = clean_rows(inp, raw)
     path = f"{scratch}/silver-{step_key.replace(':', '').replace('/', '-').replace(' ', '-')}"
-    winners.write.parquet(path)
-    winners = spark.read.schema(winners.schema).parquet(path)
+    rows.write.parquet(path)
+    rows = spark.read.schema(rows.schema).parquet(path)
+    winners = latest_per_pair(rows).drop("delivered_at")
     # The touched days are one value per calendar day, so they are collected and used as a
     # literal filter that prunes the partitions read below.
-    days = sorted(r["dt_refe"] for r in winners.select("dt_refe").distinct().collect())
+    days = sorted(r["dt_refe"] for r in rows.select("dt_refe").distinct().collect())
     vehicle_days.replace(spark, winners, lay.silver.name, lay.silver.path, settled=False)
     if stop:
         stop("silver", step_key)
