@@ -132,3 +132,17 @@ def test_day_range_read_prunes_partitions_and_columns(spark, trips):
     assert "PartitionFilters: [isnotnull(dt_refe" in plan
     assert "ReadSchema: struct<categoria:string,distancia:string,proposito:string>" in plan
     assert sorted(r.dt_refe for r in gold.collect()) == ["2019-01-03", "2019-01-04"]
+
+
+def test_small_partitioned_write_starts_no_empty_tasks(spark, ws):
+    sc = spark.sparkContext
+    tasks, tracker = 8 * sc.defaultParallelism, sc.statusTracker()
+    sc.setJobGroup("small write", "")
+    try:
+        with tables.session_conf(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+            tables.write_parquet(spark.range(40).selectExpr("id", "id % 20 AS part"), ws.location("p"), "overwrite", ["part"])
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    stages = [s for job in tracker.getJobIdsForGroup("small write") for s in tracker.getJobInfo(job).stageIds]
+    assert max(info.numTasks for s in stages if (info := tracker.getStageInfo(s))) <= 2 * sc.defaultParallelism
+    assert sorted(tuple(r) for r in spark.read.parquet(ws.location("p")).collect()) == [(i, i % 20) for i in range(40)]
