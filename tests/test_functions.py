@@ -178,3 +178,10 @@ def test_measure_helpers_roundtrip(spark):
     df = spark.createDataFrame([("1.005",), ("-1.005",), (None,)], "distancia string")
     out = measures.prepare_measures(df).select(F.round(F.col(measures.DIST), 2).alias("r")).collect()
     assert [r.r for r in out] == [Decimal("1.01"), Decimal("-1.01"), None]
+
+
+def test_minutes_need_a_real_day_and_time(spark):
+    good = ["02-29-2020 23:59", "12-31-2019 00:00"]
+    bad = ["02-29-2019 10:00", "01-01-2019 24:00", "01-01-2019 10:60", "01-01-2019 9:00", "01-01-2019 10:00:00", "01-01-2019", None]
+    rows = spark.createDataFrame([(t,) for t in good + bad], "t string").select("t", dates.minute_timestamp("t").cast("string")).collect()
+    assert {t: m for t, m in rows if m} == {"02-29-2020 23:59": "2020-02-29 23:59:00", "12-31-2019 00:00": "2019-12-31 00:00:00"}
