@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import contextlib
 import csv
 import io
 import os
 import tempfile
 
 from tripline.functions import labels
+from tripline.operators import delimited
 from tripline.plans import ingest, layers
 from tripline.sources import files, tables
 
@@ -124,3 +126,19 @@ def test_rejected_files_are_loaded_with_their_own_columns(spark):
         assert old.where("placa is not null or distancia_km is not null").count() == 0
         got = sorted((r.delivery_id, r.categoria, r.distancia, r.distancia_km, r.placa, r.data_inicio) for r in new.collect())
         assert got == [(104, "Negocio", None, "4", None, "04-01-2019 08:00"), (106, "Negocio", None, None, "P1", None), (106, "Negocio", None, None, "P1", None)]
+
+
+def test_each_line_is_parsed_once(spark):
+    lines, plan = _lines_df(spark), io.StringIO()
+    records = delimited.parse_records(lines, delimited.file_headers(lines))
+    with contextlib.redirect_stdout(plan):
+        records.explain("formatted")
+    assert plan.getvalue().count("from_csv") == 1
+
+
+def test_fields_may_be_longer_than_the_parser_buffer(spark):
+    # a made-up line with a long quoted note
+    lines = [(1, 1, "observacao;categoria"), (1, 2, '"' + 'x;""' * 9000 + '";' + "z" * 30000)]
+    lines = spark.createDataFrame(lines, "delivery_id long, line_no int, line string")
+    record = delimited.parse_records(lines, delimited.file_headers(lines), ["observacao", "categoria"]).first()
+    assert tuple(record) == (1, 'x;"' * 9000, "z" * 30000)
