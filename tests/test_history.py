@@ -151,6 +151,28 @@ def test_later_deliveries_replace_their_days_in_merged_silver(spark, inp, lay, m
     assert set(glob.glob(f"{own.silver.path}*/**/*.parquet", recursive=True)) == stored
 
 
+def test_only_rows_of_other_vehicles_are_stored_twice(spark, inp):
+    """What silver or merged silver doesn't hold yet is written to it at once, without a copy beside it."""
+    own = refresh.RefreshLayers.in_workspace(tables.new_workspace(spark, "t"))
+    refresh.refresh(spark, replace(inp, manifest=inp.manifest.where("delivery_id IN (1, 3)")), own)
+    written, write = [], tables.write_table
+
+    def noted(df, name, *args, **kwargs):
+        written.append((name.split(".")[-1], Counter(r.delivery_id for r in df.collect())))
+        write(df, name, *args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(tables, "write_table", noted)
+        merged.merge(spark, own.silver.name, own.silver.path)
+        assert [name for name, rows in written if rows] == []
+        refresh.refresh(spark, replace(inp, manifest=inp.manifest.where("delivery_id IN (1, 2, 3)")), own)
+        assert {name for name, rows in written if rows} == {"bronze", "journal"}
+        written.clear()
+        merged.merge(spark, own.silver.name, own.silver.path)
+    # The 5th: a2 replaces a1, and the two trips of b1 are kept.
+    assert written == [("silver_merging", Counter({3: 2}))]
+
+
 def test_merged_vehicle_days_can_be_restored_withdrawn_and_erased(spark, inp, lay):
     other = refresh.RefreshLayers.in_workspace(tables.new_workspace(spark, "t"))
     refresh.refresh(spark, inp, other)

@@ -5,9 +5,10 @@ these rows into a second table stored by day, ``<silver>_merged``.
 Later deliveries go on writing vehicle-days to silver itself, and those stand for the same
 vehicle-days in the merged table until the next merge: ``current_rows`` is silver as a whole.
 
-A merge replaces days that other vehicles share, so their rows are first stored in the table
-``<silver>_merging``, which counts instead of the merged days while it has any. Wherever a merge is
-cut short, silver reads the same, and the next merge completes it.
+A merge replaces days that hold rows of other vehicles, merged before. These rows are first stored in
+the table ``<silver>_merging``, which counts instead of the merged days while it has any. The rows of
+silver itself stay there until the merged days are written. Wherever a merge is cut short, silver
+reads the same, and the next merge completes it.
 """
 
 from __future__ import annotations
@@ -45,12 +46,13 @@ def _in_few_files(rows: DataFrame, rows_per_file: int) -> DataFrame:
     """``rows`` distributed so that a day is written as at most one file per started ``rows_per_file``."""
     # one row for each calendar day
     files = F.broadcast(rows.groupBy(DAY).agg(F.ceil(F.count(F.lit(1)) / rows_per_file).alias("_files")))
-    spread = rows.join(files, DAY).withColumn("_file", F.pmod(F.xxhash64(*rows.columns), "_files"))
+    place = F.when(F.col("_files") > 1, F.pmod(F.xxhash64(*rows.columns), "_files")).otherwise(0)
+    spread = rows.join(files, DAY).withColumn("_file", place)
     return spread.repartition(DAY, "_file").select(*rows.columns)
 
 
 def _complete(spark: SparkSession, silver: str, path: str, rows_per_file: int) -> None:
-    """Replace the merged days for which rows are waiting, and let go of those rows."""
+    """Give the days of a merge that was cut short their waiting rows back, and let go of those."""
     merging = spark.table(f"{silver}_merging")
     if not merging.isEmpty():
         tables.replace_partitions(spark, _in_few_files(merging, rows_per_file), f"{silver}_merged", f"{path}_merged", [DAY], rebalance=False)
@@ -71,9 +73,15 @@ def merge(spark: SparkSession, silver: str, path: str, rows_per_file: int = ROWS
     recent = spark.table(silver)
     if recent.isEmpty():
         return
-    rows = current_rows(spark, silver).join(F.broadcast(recent.select(DAY).distinct()), DAY, "left_semi")
-    tables.write_table(rows, f"{silver}_merging", f"{path}_merging")
-    _complete(spark, silver, path, rows_per_file)
+    rows = recent.drop(vehicle_days.GROUP)
+    merged = spark.table(f"{silver}_merged").join(F.broadcast(recent.select(DAY).distinct()), DAY, "left_semi")
+    if not merged.isEmpty():
+        kept = merged.join(recent.select(*PAIR).distinct(), [*PAIR], "left_anti")
+        tables.write_table(kept, f"{silver}_merging", f"{path}_merging")
+        rows = rows.unionByName(spark.table(f"{silver}_merging"), allowMissingColumns=True)
+    tables.replace_partitions(spark, _in_few_files(rows, rows_per_file), f"{silver}_merged", f"{path}_merged", [DAY], rebalance=False)
+    if spark.catalog.tableExists(f"{silver}_merging"):
+        tables.empty_table(spark, f"{silver}_merging")
     tables.empty_table(spark, silver)
 
 

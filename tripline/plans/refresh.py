@@ -88,15 +88,22 @@ class RefreshInput:
     lines: DataFrame | None = None
 
 
-def latest_per_pair(clean_rows: DataFrame) -> DataFrame:
+def deliveries_per_pair(clean_rows: DataFrame) -> DataFrame:
+    """Each delivery with the (day, logbook) pairs that it has rows for, once each."""
+    return clean_rows.select(*PAIR, "delivered_at", "delivery_id").distinct()
+
+
+def latest_per_pair(clean_rows: DataFrame, deliveries: DataFrame | None = None) -> DataFrame:
     """Rows of the latest delivery, by ``(delivered_at, delivery_id)``, of each (day, logbook).
 
     The deliveries of each pair are found by hashing (folded in each task, so a hot pair
     costs nothing extra), the latest of them is picked, and the rows are then kept with a
-    semi-join on the pair and the winning delivery.
+    semi-join on the pair and the winning delivery. ``deliveries`` is
+    ``deliveries_per_pair(clean_rows)``, for callers that have stored it.
     """
     order = F.struct("delivered_at", "delivery_id")
-    deliveries = clean_rows.select(*PAIR, "delivered_at", "delivery_id").distinct()
+    if deliveries is None:
+        deliveries = deliveries_per_pair(clean_rows)
     winners = deliveries.groupBy(*PAIR).agg(F.max(order).alias("_w")).select(
         *PAIR, F.col("_w.delivery_id").alias("delivery_id")
     )
@@ -209,22 +216,25 @@ def _apply_step(
 
     # 1. bronze: the rows of the latest delivery that was not rejected replace the table.
     accepted = step if rejected is None else step.join(rejected, "delivery_id", "left_anti")
-    latest = accepted.orderBy(F.desc("delivered_at"), F.desc("delivery_id")).select("delivery_id").limit(1)
-    tables.write_table(raw.join(latest, "delivery_id", "left_semi"), lay.bronze.name, lay.bronze.path, "overwrite")
+    latest = accepted.orderBy(F.desc("delivered_at"), F.desc("delivery_id")).select("delivery_id").first()
+    # Its id is a literal, so that files without it are skipped.
+    own = F.lit(False) if latest is None else F.col("delivery_id") == latest["delivery_id"]
+    tables.write_table(raw.where(own), lay.bronze.name, lay.bronze.path, "overwrite")
     if stop:
         stop("bronze", step_key)
 
-    # 2. silver: winning rows of each touched (logbook, day) pair replace that pair. Clean rows are
-    # needed to find the winners, to take their rows and for the touched days, so they are stored once.
+    # 2. silver: winning rows of each touched (logbook, day) pair replace that pair. Which deliveries
+    # hold a pair takes few columns to find and is stored; whole rows are cleaned once, as they are written.
     rows = clean_rows(inp, raw)
-    path = f"{scratch}/silver-{step_key.replace(':', '').replace('/', '-').replace(' ', '-')}"
-    rows.write.parquet(path)
-    rows = spark.read.schema(rows.schema).parquet(path)
-    winners = latest_per_pair(rows).drop("delivered_at")
+    held = deliveries_per_pair(rows)
+    path = f"{scratch}/pairs-{step_key.replace(':', '').replace('/', '-').replace(' ', '-')}"
+    held.write.parquet(path)
+    held = spark.read.schema(held.schema).parquet(path)
+    winners = latest_per_pair(rows, held).drop("delivered_at")
     # The touched days are one value per calendar day, so they are collected and used as a
     # literal filter that prunes the partitions read below.
-    days = sorted(r["dt_refe"] for r in rows.select("dt_refe").distinct().collect())
-    vehicle_days.replace(spark, winners, lay.silver.name, lay.silver.path, settled=False)
+    days = sorted(r["dt_refe"] for r in held.select("dt_refe").distinct().collect())
+    vehicle_days.replace(spark, winners, lay.silver.name, lay.silver.path, settled=False, pairs=held)
     if stop:
         stop("silver", step_key)
 

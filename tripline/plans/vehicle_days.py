@@ -7,7 +7,8 @@ a few partitions a day however many vehicles there are.
 ``replace`` writes the partitions of the vehicle-days it is given again, with the rows of all other
 vehicle-days in them. These rows are first stored in the table ``<silver>_replacing``, which counts
 instead of the partitions it holds while it has any. Wherever a replacement is cut short, no other
-vehicle loses a row, and the next one completes it.
+vehicle loses a row, and the next one completes it. Where silver has none of these partitions yet,
+there is nothing to lose, and rows are written to it at once.
 """
 
 from __future__ import annotations
@@ -57,31 +58,44 @@ def settle(spark: SparkSession, silver: str, path: str, write: bool = True) -> N
         tables.empty_table(spark, f"{silver}_replacing")
 
 
-def replace(spark: SparkSession, rows: DataFrame, silver: str, path: str, gone: DataFrame | None = None, settled: bool = True) -> None:
+def replace(
+    spark: SparkSession,
+    rows: DataFrame,
+    silver: str,
+    path: str,
+    gone: DataFrame | None = None,
+    settled: bool = True,
+    pairs: DataFrame | None = None,
+) -> None:
     """Replace in table ``silver``, stored at ``path``, the vehicle-days that occur in ``rows``, and
     remove those of ``gone`` that don't; all others stay.
 
     With ``settled=False`` the rows stored beside silver stay until ``settle`` is called, so that a
-    job that repeats its steps after a failure finds silver whole.
+    job that repeats its steps after a failure finds silver whole. ``pairs`` has the vehicle-days of
+    ``rows``, for callers that know them without computing the rows.
     """
     if not spark.catalog.tableExists(silver):
         tables.write_table(grouped(rows), silver, path, partition_by=STORED_BY)
         return
     settle(spark, silver, path)
     tables.ensure_checkpoint_dir(spark)
-    touched = (rows.select(*PAIR) if gone is None else rows.select(*PAIR).unionAll(gone.select(*PAIR))).distinct().checkpoint()
+    touched = (rows if pairs is None else pairs).select(*PAIR)
+    touched = (touched if gone is None else touched.unionAll(gone.select(*PAIR))).distinct().checkpoint()
     # a few rows for each calendar day
-    parts = {tuple(r) for r in grouped(touched).select(*STORED_BY).distinct().collect()}
+    shared = grouped(touched).select(*STORED_BY).distinct()
+    parts = {tuple(r) for r in shared.collect()}
     if not parts:
         return
     stored = spark.table(silver).where(F.col(DAY).isin(sorted({day for day, _ in parts})))
-    held = set() if gone is None else parts & {tuple(r) for r in stored.select(*STORED_BY).distinct().collect()}
-    shared = F.broadcast(spark.createDataFrame(sorted(parts), f"{DAY} string, {GROUP} int"))
-    kept = stored.join(shared, [*STORED_BY], "left_semi").join(touched, [*PAIR], "left_anti")
+    held = parts & {tuple(r) for r in stored.select(*STORED_BY).distinct().collect()}
+    if not held:
+        tables.replace_partitions(spark, grouped(rows), silver, path, STORED_BY)
+        return
+    kept = stored.join(F.broadcast(shared), [*STORED_BY], "left_semi").join(touched, [*PAIR], "left_anti")
     tables.write_table(kept.unionByName(grouped(rows), allowMissingColumns=True), f"{silver}_replacing", f"{path}_replacing")
     replacing = spark.table(f"{silver}_replacing")
     tables.replace_partitions(spark, replacing, silver, path, STORED_BY)
-    if held:
+    if gone is not None:
         emptied = held - {tuple(r) for r in replacing.select(*STORED_BY).distinct().collect()}
         tables.drop_partitions(spark, silver, [{DAY: day, GROUP: str(group)} for day, group in sorted(emptied)])
     if settled:
