@@ -171,3 +171,20 @@ def test_utilization_counts_days_from_raw_files(spark):
 def test_trip_clusters_partition_the_trips(spark, data_dir):
     seg = models.trip_clusters(spark, data_dir)
     assert seg.agg(F.sum("trips")).first()[0] == inputs.silver_trips(spark, data_dir).count()
+
+
+def test_models_derive_features_once(spark, trips, monkeypatch):
+    """Whatever a model reads again comes from the stored features, not from the trips' texts."""
+    # Made-up trips.
+    rows = [(i % 10, f"01-{i % 28 + 1:02d}-2019 {i % 24:02d}:00", None, "Negocio" if i % 3 else "Pessoal", f"P{i % 7}", f"P{i % 5}", str(i % 40), None) for i in range(400)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    raw = trips(rows)
+    source = raw.mapInArrow(counted, raw.schema)
+    monkeypatch.setattr(models.inputs, "trip_log", lambda *_: source)
+    assert sum(r.trips for r in models.trip_clusters(spark, "").collect()) == len(rows) == read.value
