@@ -188,3 +188,5 @@ def test_models_derive_features_once(spark, trips, monkeypatch):
     source = raw.mapInArrow(counted, raw.schema)
     monkeypatch.setattr(models.inputs, "trip_log", lambda *_: source)
     assert sum(r.trips for r in models.trip_clusters(spark, "").collect()) == len(rows) == read.value
+    found = models.category_classifier(spark, "").first()
+    assert (found.train_rows, found.test_rows) == (320, 80) and read.value == 2 * len(rows)
